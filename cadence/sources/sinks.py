@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
@@ -40,3 +44,38 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
     return path
+
+
+def publish_table(
+    spark: SparkSession, df: DataFrame, root: str, name: str, partition_by=None
+) -> DataFrame:
+    """Publish ``df`` as catalog table ``name``, replacing the earlier version in one step.
+
+    Each version is written to a new folder under ``<root>/tables/<name>/``;
+    the table is then pointed at it with one catalog operation, so readers see
+    either the old or the new version, never a partial one.  Old versions stay
+    in place for readers that still hold them.
+    """
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        raise ValueError(f"bad table name {name!r}")
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    version = f"{root.rstrip('/')}/tables/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    write_table(df, version, partition_by=partition_by)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+    else:
+        part = ""
+        if partition_by:
+            cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+            part = f" PARTITIONED BY ({', '.join(cols)})"
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                           if not partition_by or f.name not in (cols if partition_by else []))
+        if partition_by:
+            schema += ", " + ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols)
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{part} LOCATION '{version}'")
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+    return spark.table(name)
