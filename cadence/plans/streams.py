@@ -56,3 +56,7 @@ def listing_popularity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7day_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rolling_7day_plays(snapshots(spark, data_dir))
+
+
+def genre_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.genre_daily_plays(snapshots(spark, data_dir), listings(spark, data_dir))
