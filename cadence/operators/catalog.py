@@ -9,13 +9,11 @@ window over the genre's rows.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadence.functions.stats import as_double
-from cadence.functions.text import normalize_text, normalize_value
+from cadence.functions.text import normalize_credit, normalize_text
 from cadence.functions.credits import credit_names
 from cadence.schema import UNIT_FEATURES, VALUE_COLUMNS
 
@@ -271,16 +269,6 @@ def genre_similarity_nearest(df: DataFrame, n: int = 3, features=UNIT_FEATURES)
     )
 
 
-@F.pandas_udf(T.StringType())
-def _normalize_credit(credits: pd.Series) -> pd.Series:
-    def one(credit: str) -> str:
-        names = {normalize_value(x) for x in credit.split(";")}
-        names.discard("")
-        return ";".join(sorted(names))
-
-    return credits.map(one, na_action="ignore")
-
-
 def near_duplicate_tracks(df: DataFrame) -> DataFrame:
     """Different track ids sharing a title and credit after normalisation.
 
@@ -295,7 +283,7 @@ def near_duplicate_tracks(df: DataFrame) -> DataFrame:
     normed = distinct.select(
         "track_id",
         normalize_text("track_name").alias("norm_track_name"),
-        _normalize_credit("artists").alias("norm_artists"),
+        normalize_credit("artists").alias("norm_artists"),
     ).where((F.col("norm_track_name") != "") & (F.col("norm_artists") != ""))
     return (
         normed.groupBy("norm_track_name", "norm_artists")
