@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,45 @@ def _accuracy(relative_error: float) -> int:
     return max(100, int(math.ceil(10.0 / relative_error)))
 
 
+def _quartile_expr(c: str, relative_error: float):
+    x = F.col(c).cast("double")
+    if relative_error == 0:
+        return F.array(*[
+            F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))")
+            for p in (0.25, 0.5, 0.75)
+        ])
+    return F.percentile_approx(x, [0.25, 0.5, 0.75], _accuracy(relative_error))
+
+
+def numeric_profile(df: DataFrame, cols=NUMERIC_COLUMNS, relative_error: float = 0.01) -> DataFrame:
+    """Per numeric column, from one aggregate: count, NULL count, mean, sample stddev,
+    min, max (DOUBLE) and quartiles with IQR.
+
+    Quartiles are values of the column within ``relative_error`` rank error;
+    with 0 they are exact (``percentile_disc``).
+    """
+    structs = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        structs.append(F.struct(
+            F.lit(c).alias("column"),
+            F.count(x).alias("count"),
+            F.count_if(x.isNull()).alias("null_count"),
+            F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("stddev"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
+            _quartile_expr(c, relative_error).alias("q"),
+        ))
+    return df.agg(F.array(*structs).alias("s")).select(F.inline("s")).select(
+        "column", "count", "null_count", "mean", "stddev", "min", "max",
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
+        (F.col("q")[2] - F.col("q")[0]).alias("iqr"),
+    )
+
+
 def numeric_summary(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: non-NULL count, NULL count, mean, sample stddev, min, max (DOUBLE)."""
     structs = []
@@ -48,17 +87,7 @@ def quartiles(df: DataFrame, cols=NUMERIC_COLUMNS, relative_error: float = 0.01)
 
     With ``relative_error`` 0 the quartiles are exact (``percentile_disc``).
     """
-    structs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        if relative_error == 0:
-            q = F.array(*[
-                F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))")
-                for p in (0.25, 0.5, 0.75)
-            ])
-        else:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], _accuracy(relative_error))
-        structs.append(F.struct(F.lit(c).alias("column"), q.alias("q")))
+    structs = [F.struct(F.lit(c).alias("column"), _quartile_expr(c, relative_error).alias("q")) for c in cols]
     return df.agg(F.array(*structs).alias("s")).select(F.inline("s")).select(
         "column",
         F.col("q")[0].alias("q1"),
@@ -97,21 +126,23 @@ def _freq_order():
     return [F.col("count").desc(), F.col("value").asc_nulls_last()]
 
 
+def _ranked(freq: DataFrame) -> Column:
+    return F.row_number().over(Window.partitionBy("column").orderBy(*_freq_order()))
+
+
 def top_values(df: DataFrame, cols=STRING_COLUMNS, k: int = 5) -> DataFrame:
     """Per text column: its ``k`` most frequent values (NULL is a value) and its distinct count.
 
-    Ties by value (code point order), NULL after non-NULL values of equal count.
+    Ties by value (code point order), NULL after non-NULL values of equal
+    count.  The frequency aggregate is shared by the ranking and the distinct
+    counts; ``row_number() <= k`` keeps at most k rows per column in each task
+    before the ranking shuffle.
     """
     freq = value_frequencies(df, cols)
     distinct = freq.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_count"))
-    # One bounded top-k per column over the shared aggregate; Spark reuses its exchange.
-    tops = reduce(
-        DataFrame.unionByName,
-        [freq.where(F.col("column") == c).orderBy(*_freq_order()).limit(k) for c in cols],
-    )
-    rank = F.row_number().over(Window.partitionBy("column").orderBy(*_freq_order()))  # <= k rows each
-    return tops.join(F.broadcast(distinct), "column").select(
-        "column", rank.cast("int").alias("rank"), "value", "count", "distinct_count"
+    tops = freq.withColumn("rank", _ranked(freq)).where(F.col("rank") <= k)
+    return tops.join(F.broadcast(distinct), "column").select(  # one row per column
+        "column", F.col("rank").cast("int").alias("rank"), "value", "count", "distinct_count"
     )
 
 
@@ -145,10 +176,8 @@ def profile_table(
     numeric, string, boolean = list(numeric), list(string), list(boolean)
     parts = []
     if numeric:
-        stats = numeric_summary(df, numeric)
-        qs = quartiles(df, numeric, relative_error)
         parts.append(
-            stats.join(qs, "column").select(
+            numeric_profile(df, numeric, relative_error).select(
                 "column", F.lit("numeric").alias("kind"), "null_count", "count", "mean", "stddev",
                 "min", "max", "q1", "median", "q3", "iqr",
                 F.lit(None).cast("bigint").alias("distinct_count"),
@@ -158,33 +187,27 @@ def profile_table(
     text_like = string + boolean
     if text_like:
         freq = value_frequencies(df, text_like)
+        is_bool = F.col("column").isin(boolean) if boolean else F.lit(False)
+        kept = freq.withColumn("_rank", _ranked(freq)).where(is_bool | (F.col("_rank") <= k))
+        listed = kept.groupBy("column").agg(
+            # At most k rows per text column and 3 per boolean column reach this list.
+            F.sort_array(F.collect_list(F.struct(
+                "_rank", F.col("value").alias("value"), F.col("count").alias("count")
+            ))).alias("arr")
+        ).select("column", F.transform("arr", lambda e: F.struct(
+            e["value"].alias("value"), e["count"].alias("count"))).alias("frequencies"))
         per_col = freq.groupBy("column").agg(
             F.count(F.lit(1)).alias("distinct_count"),
             F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("null_count"),
         )
-        tops = reduce(
-            DataFrame.unionByName,
-            [freq.where(F.col("column") == c).orderBy(*_freq_order()).limit(k) for c in string]
-            + [freq.where(F.col("column") == c) for c in boolean],  # every value: at most 3
-        )
-        # Sort each column's few rows into an ordered array.
-        ordered = tops.groupBy("column").agg(
-            F.sort_array(F.collect_list(F.struct(
-                (-F.col("count")).alias("neg"),
-                F.col("value").isNull().alias("isnull"),
-                F.col("value"),
-                F.col("count"),
-            ))).alias("arr")
-        ).select("column", F.transform("arr", lambda s: F.struct(
-            s["value"].alias("value"), s["count"].alias("count"))).alias("frequencies"))
-        kinds = F.when(F.col("column").isin(boolean), F.lit("boolean")).otherwise(F.lit("string"))
+        kinds = F.when(is_bool, F.lit("boolean")).otherwise(F.lit("string"))
         parts.append(
-            per_col.join(ordered, "column").select(
+            per_col.join(listed, "column").select(
                 "column", kinds.alias("kind"), F.col("null_count").cast("bigint").alias("null_count"),
                 *[F.lit(None).cast("bigint" if c == "count" else "double").alias(c)
                   for c in ("count", "mean", "stddev", "min", "max", "q1", "median", "q3", "iqr")],
-                F.when(F.col("column").isin(boolean), F.lit(None).cast("bigint"))
-                .otherwise(F.col("distinct_count")).alias("distinct_count"),
+                F.when(is_bool, F.lit(None).cast("bigint")).otherwise(F.col("distinct_count")).alias(
+                    "distinct_count"),
                 "frequencies",
             )
         )

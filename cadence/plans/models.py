@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import approx, learning
+from cadence.operators import approx, learning, neighbors
 from cadence.session import work_root
 from cadence.sources.sinks import publish_table
 from cadence.sources.tables import listings
@@ -46,3 +46,7 @@ def popularity_prediction_scoring(spark: SparkSession, data_dir: str) -> DataFra
     """Score every listing and publish the predictions as a table."""
     scored = learning.score_popularity(listings(spark, data_dir))
     return publish_table(spark, scored, work_root(spark), "listing_popularity_predictions")
+
+
+def audio_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbors.audio_neighbors(listings(spark, data_dir), k=10)
