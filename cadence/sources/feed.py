@@ -1,9 +1,9 @@
 """Raw CSV records of delivered listing files, parsed and typed with JVM-side expressions.
 
 Each stored record is one CSV line (embedded line breaks stay inside it).  A
-record is split on commas outside double quotes by splitting on every comma
-and folding the pieces back together while a quote is open; quoted fields are
-then unquoted (doubled quotes mean one).  Fields bind by position to the 21
+record is split on commas outside double quotes with one regular expression
+(a comma separates fields only where an even number of quotes precedes it);
+quoted fields are then unquoted (doubled quotes mean one).  Fields bind by position to the 21
 listing columns and are typed with strict rules:
 
 * integers: optional sign and ASCII digits, within INT range;
@@ -33,23 +33,17 @@ N_FIELDS = len(FEED_FIELDS)
 _INT_RE = r"^[+-]?[0-9]+$"
 _FLOAT_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-_SPLIT_SQL = """
-aggregate(
-  split(_text, ',', -1),
-  named_struct('f', cast(array() AS array<string>), 'open', false),
-  (acc, p) -> CASE
-    WHEN acc.open THEN named_struct(
-      'f', concat(slice(acc.f, 1, size(acc.f) - 1), array(concat(element_at(acc.f, -1), ',', p))),
-      'open', acc.open != ((length(p) - length(replace(p, '"', ''))) % 2 = 1))
-    ELSE named_struct(
-      'f', concat(acc.f, array(p)),
-      'open', (length(p) - length(replace(p, '"', ''))) % 2 = 1)
-  END,
-  acc -> transform(acc.f, x ->
-    CASE WHEN length(x) >= 2 AND startswith(x, '"') AND endswith(x, '"')
-         THEN replace(substring(x, 2, length(x) - 2), '""', '"')
-         ELSE x END)
-)
+# One field under quote-toggling rules: characters other than comma and quote,
+# quoted segments, or an unterminated quote running to the end of the record.
+# The record is prefixed with a comma, so every match starts at its separator.
+_FIELD_RE = r',((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
+
+_SPLIT_SQL = f"""
+transform(
+  regexp_extract_all(concat(',', _text), '{_FIELD_RE.replace(chr(92), chr(92) * 2)}', 1),
+  x -> CASE WHEN length(x) >= 2 AND startswith(x, '"') AND endswith(x, '"')
+            THEN replace(substring(x, 2, length(x) - 2), '""', '"')
+            ELSE x END)
 """
 
 
@@ -89,10 +83,14 @@ def classify_records(feed: DataFrame) -> DataFrame:
         .when(F.col("_text") == "", F.lit("blank"))
         .otherwise(F.lit("data"))
     )
+    # The split is produced by a generator so it is evaluated once per record:
+    # later filters on typed fields or on ``malformed`` stay above it instead of
+    # inlining the fold once per field reference.
+    split = F.when(F.col("kind") == "data", F.expr(_SPLIT_SQL))
     return (
         feed.withColumn("_text", text)
         .withColumn("kind", kind)
-        .withColumn("fields", F.when(F.col("kind") == "data", F.expr(_SPLIT_SQL)))
+        .select("*", F.inline(F.array(F.struct(split.alias("fields")))))
         .withColumn("field_count", F.size("fields"))
     )
 
