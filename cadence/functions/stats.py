@@ -44,3 +44,14 @@ def as_double(col: str | Column) -> Column:
     """Exact widening to DOUBLE (FLOAT values keep their stored binary value)."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("double")
+
+
+def exact_sum(col: str | Column) -> Column:
+    """Aggregate: exact integer sum (DECIMAL(38, 0)), immune to overflow and rounding."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,0)"))
+
+
+def scaled_variance(n: Column, sx: Column, sxx: Column) -> Column:
+    """n * sum(x^2) - sum(x)^2 for integer data: n(n - 1) times the sample variance, exactly."""
+    return n.cast("decimal(38,0)") * sxx - sx * sx

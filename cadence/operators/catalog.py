@@ -330,19 +330,27 @@ FROM track_listings GROUP BY track_genre
 ALBUM_SUMMARY_SQL = """
 SELECT album_name, count(*)::BIGINT AS listings, count(DISTINCT track_id)::BIGINT AS distinct_tracks,
        count(DISTINCT artists)::BIGINT AS distinct_credits, avg(popularity)::DOUBLE AS avg_popularity,
-       max(popularity) AS max_popularity, count_if(popularity > 80)::BIGINT AS hit_listings,
+       max(popularity) AS max_popularity, (count(*) FILTER (WHERE popularity > 80))::BIGINT AS hit_listings,
        CASE WHEN count(explicit) > 0 THEN count_if(explicit)::DOUBLE / count(explicit) END AS explicit_share
 FROM track_listings WHERE album_name IS NOT NULL GROUP BY album_name
 """
 
 CANONICAL_TRACKS_SQL = """
-SELECT track_id, arg_min(number, number)::BIGINT AS number, arg_min(artists, number) AS artists,
-       arg_min(album_name, number) AS album_name, arg_min(track_name, number) AS track_name,
-       arg_min(popularity, number) AS popularity, count(*)::BIGINT AS listings,
-       coalesce(list_sort(list_distinct(list(track_genre) FILTER (WHERE track_genre IS NOT NULL))), [])
-         AS genres,
-       max(popularity) AS max_popularity
-FROM track_listings WHERE track_id IS NOT NULL GROUP BY track_id
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY number) AS rn
+    FROM track_listings WHERE track_id IS NOT NULL
+  ) WHERE rn = 1
+), g AS (
+  SELECT track_id, count(*)::BIGINT AS listings,
+         coalesce(list_sort(list_distinct(list(track_genre) FILTER (WHERE track_genre IS NOT NULL))), [])
+           AS genres,
+         max(popularity) AS max_popularity
+  FROM track_listings WHERE track_id IS NOT NULL GROUP BY track_id
+)
+SELECT f.track_id, f.number::BIGINT AS number, f.artists, f.album_name, f.track_name, f.popularity,
+       g.listings, g.genres, g.max_popularity
+FROM f JOIN g ON f.track_id = g.track_id
 """
 
 CROSS_GENRE_TRACKS_SQL = """

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.stats import as_double, classify_correlation, pearson
+from cadence.functions.stats import as_double, classify_correlation, exact_sum, pearson, scaled_variance
 
 INSUFFICIENT = "insufficient_data"
 INSTRUMENTAL_HIGHER = "instrumental_higher"
@@ -26,6 +26,8 @@ def _artist_stats(df: DataFrame) -> DataFrame:
             F.avg("popularity").alias("avg_popularity"),
             F.stddev_samp("popularity").alias("stddev_popularity"),
             F.array_sort(F.collect_set("track_genre")).alias("genres"),
+            exact_sum("popularity").alias("_sx"),
+            exact_sum(F.col("popularity") * F.col("popularity")).alias("_sxx"),
         )
     )
 
@@ -36,9 +38,14 @@ def consistent_artists(df: DataFrame, min_rows: int = 3, max_stddev: float = 2.0
     The key is the unsplit ``artists`` string.  Ordered by stddev, mean
     descending, then credit.
     """
+    n = F.col("song_count")
+    # stddev < max_stddev, decided exactly on integer sums rather than on a rounded root.
+    steady = scaled_variance(n, F.col("_sx"), F.col("_sxx")) < (
+        F.lit(max_stddev * max_stddev).cast("decimal(38,10)") * n * (n - 1)
+    )
     return (
         _artist_stats(df)
-        .where((F.col("song_count") >= min_rows) & (F.col("stddev_popularity") < max_stddev))
+        .where((n >= min_rows) & steady)
         .select(
             "artists", "avg_popularity", "stddev_popularity", "song_count", "genres",
             F.size("genres").alias("num_genres"),
@@ -131,12 +138,13 @@ WITH r AS (SELECT * FROM track_listings WHERE popularity > 0 AND artists IS NOT
 s AS (
   SELECT artists, avg(popularity)::DOUBLE AS avg_popularity, stddev_samp(popularity) AS stddev_popularity,
          count(*)::BIGINT AS song_count,
+         count(*)::HUGEINT * sum(popularity::HUGEINT * popularity) - sum(popularity::HUGEINT) * sum(popularity::HUGEINT) AS scaled_var,
          list_sort(list_distinct(list(track_genre) FILTER (WHERE track_genre IS NOT NULL))) AS genres
   FROM r GROUP BY artists
 )
 SELECT artists, avg_popularity, stddev_popularity, song_count, coalesce(genres, []) AS genres,
        len(coalesce(genres, []))::INT AS num_genres
-FROM s WHERE song_count >= 3 AND stddev_popularity < 2.0
+FROM s WHERE song_count >= 3 AND scaled_var < 4 * song_count * (song_count - 1)
 ORDER BY stddev_popularity, avg_popularity DESC, artists
 """
 

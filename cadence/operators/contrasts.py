@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.stats import as_double
+from cadence.functions.stats import as_double, exact_sum, scaled_variance
 
 DEFAULT_FEATURES = ("energy", "danceability", "valence")
 
@@ -126,7 +126,11 @@ def longest_danceable(
 
 
 def popularity_outliers_in_album(df: DataFrame, min_rows: int = 5, z_limit: float = 3.0) -> DataFrame:
-    """Listings whose popularity lies ``z_limit`` or more sample deviations from the album mean."""
+    """Listings whose popularity lies ``z_limit`` or more sample deviations from the album mean.
+
+    Membership is decided exactly on integer sums: |z| >= z_limit is
+    (n*p - sum)^2 * (n - 1) >= z_limit^2 * n * (n*sum(p^2) - sum^2).
+    """
     rows = df.where(F.col("album_name").isNotNull() & F.col("popularity").isNotNull())
     stats = (
         rows.groupBy("album_name")
@@ -134,15 +138,21 @@ def popularity_outliers_in_album(df: DataFrame, min_rows: int = 5, z_limit: floa
             F.count(F.lit(1)).alias("n"),
             F.avg("popularity").alias("album_mean"),
             F.stddev_samp("popularity").alias("album_stddev"),
+            exact_sum("popularity").alias("_sx"),
+            exact_sum(F.col("popularity") * F.col("popularity")).alias("_sxx"),
         )
-        .where((F.col("n") >= min_rows) & (F.col("album_stddev") > 0))
+        .withColumn("_sv", scaled_variance(F.col("n"), F.col("_sx"), F.col("_sxx")))
+        .where((F.col("n") >= min_rows) & (F.col("_sv") > 0))
     )
+    n = F.col("n").cast("decimal(38,0)")
+    dev = n * F.col("popularity").cast("decimal(38,0)") - F.col("_sx")
+    far = dev * dev * (n - 1) >= F.lit(z_limit * z_limit).cast("decimal(38,10)") * n * F.col("_sv")
     z = (F.col("popularity") - F.col("album_mean")) / F.col("album_stddev")
     return (
         rows.join(stats, "album_name")
+        .where(far)
         .select(F.col("number").cast("bigint").alias("number"), "album_name", "popularity",
                 "album_mean", "album_stddev", z.alias("z"))
-        .where(F.abs("z") >= z_limit)
     )
 
 
@@ -203,11 +213,14 @@ ORDER BY t.duration_ms DESC NULLS LAST, t.number
 POPULARITY_OUTLIERS_IN_ALBUM_SQL = """
 WITH r AS (SELECT * FROM track_listings WHERE album_name IS NOT NULL AND popularity IS NOT NULL),
 s AS (
-  SELECT album_name, count(*) AS n, avg(popularity) AS m, stddev_samp(popularity) AS sd
+  SELECT album_name, count(*)::HUGEINT AS n, avg(popularity) AS m, stddev_samp(popularity) AS sd,
+         sum(popularity::HUGEINT) AS sx,
+         count(*)::HUGEINT * sum(popularity::HUGEINT * popularity) - sum(popularity::HUGEINT) * sum(popularity::HUGEINT) AS sv
   FROM r GROUP BY album_name
 )
 SELECT r.number::BIGINT AS number, r.album_name, r.popularity, s.m AS album_mean, s.sd AS album_stddev,
        (r.popularity - s.m) / s.sd AS z
 FROM r JOIN s ON r.album_name = s.album_name
-WHERE s.n >= 5 AND s.sd > 0 AND abs((r.popularity - s.m) / s.sd) >= 3
+WHERE s.n >= 5 AND s.sv > 0
+  AND (s.n * r.popularity - s.sx) * (s.n * r.popularity - s.sx) * (s.n - 1) >= 9 * s.n * s.sv
 """
