@@ -42,10 +42,14 @@ def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
         for c in VALUE_COLUMNS
     ])
     summary = resets.join(last_upd, "number", "full")
-    base = listings.select(F.col("number").cast("bigint").alias("number"), *VALUE_COLUMNS).withColumn(
-        "_base", F.lit(True)
-    )
-    j = base.join(summary, "number", "full")
+    keys = summary.select("number")
+    base = listings.select(F.col("number").cast("bigint").alias("number"), *VALUE_COLUMNS)
+    # Listings without changes pass through untouched: the base table is only
+    # probed against the changed keys, never shuffled as a whole, when the feed
+    # is small enough for adaptive execution to broadcast those keys.
+    untouched = base.join(keys, "number", "left_anti")
+    touched = base.join(keys, "number", "left_semi").withColumn("_base", F.lit(True))
+    j = summary.join(touched, "number", "left")
     reset_op = F.col("r.op")
     exists = (
         F.when(reset_op == DELETE, F.lit(False))
@@ -54,9 +58,9 @@ def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
     )
     out = [F.col("number")]
     for c in VALUE_COLUMNS:
-        start = F.when(reset_op == INSERT, F.col(f"r.{c}")).otherwise(base[c])
+        start = F.when(reset_op == INSERT, F.col(f"r.{c}")).otherwise(touched[c])
         out.append(F.coalesce(F.col(f"u_{c}.v"), start).alias(c))
-    return j.where(exists).select(*out)
+    return untouched.unionByName(j.where(exists).select(*out))
 
 
 def _states(listings: DataFrame, changes: DataFrame) -> DataFrame:
