@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators.snapshots import track_genres
 from cadence.session import run_folder
+from cadence.sources.tables import listings
 from cadence.streaming import feed as FS
 from cadence.streaming import snapshots as SS
 
@@ -44,3 +46,12 @@ def feed_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _source(data_dir, "listing_feed"), f"{run}/typed", f"{run}/quarantine", f"{run}/done_files",
         f"{run}/checkpoint",
     )
+
+
+def genre_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream snapshots joined to the catalog's (track, genre) pairs; daily totals per genre."""
+    run = run_folder(spark, "genre_daily_plays")
+    return SS.genre_daily_plays(
+        spark, _source(data_dir, "popularity_snapshots"), track_genres(listings(spark, data_dir)),
+        f"{run}/log", f"{run}/checkpoint",
+    )

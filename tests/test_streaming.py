@@ -8,7 +8,7 @@ import pytest
 
 from cadence.operators import snapshots as S
 from cadence.sources import feed as FD
-from cadence.sources.tables import feed, snapshots
+from cadence.sources.tables import feed, listings, snapshots
 from cadence.streaming import feed as FS
 from cadence.streaming import snapshots as SS
 from tests.compare import assert_same_rows, duckdb_rows
@@ -93,3 +93,14 @@ def test_feed_ingest_exactly_once(spark, sf001):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     done = spark.read.parquet(f"{out}/done")
     assert done.select("source_file").distinct().count() == feed(spark, sf001).select("source_file").distinct().count()
+
+
+def test_genre_daily_plays_matches_sql(spark, sf001):
+    _, paths = _landing(os.path.join(sf001, "popularity_snapshots.parquet"), 3, with_copies=True)
+    out = tempfile.mkdtemp(prefix="genre-")
+    src = _staged(paths, 1)
+    genres = S.track_genres(listings(spark, sf001))
+    SS.genre_daily_plays(spark, src, genres, f"{out}/log", f"{out}/ckpt", max_files_per_trigger=1)
+    _add(src, paths, len(paths))
+    got = SS.genre_daily_plays(spark, src, genres, f"{out}/log", f"{out}/ckpt", max_files_per_trigger=1)
+    assert_same_rows(got.collect(), duckdb_rows(sf001, S.GENRE_DAILY_PLAYS_SQL))
