@@ -48,6 +48,8 @@ def read_tracks_csv(spark: SparkSession, path: str, schema=TRACKS, multiline: bo
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -68,6 +70,8 @@ def validate_load(spark: SparkSession, path: str, schema=TRACKS, multiline: bool
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
         .csv(path)

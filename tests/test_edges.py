@@ -151,3 +151,29 @@ def test_cohorts(spark):
     r = cohorts.cohort_comparison(tracks(spark, rows[:4])).first()
     assert r["vocal_heavy_genres"]["count"] == 0 and list(r["vocal_heavy_genres"]["genres"]) == []
     assert r["vocal_heavy_genres"]["average_popularity"] is None and r["conclusion"] == "insufficient_data"
+
+
+def test_csv_reader_and_validation(spark, tmp_path):
+    from cadence.sources.tables import read_tracks_csv, validate_load
+
+    header = ",".join(LISTING_COLUMNS)
+    base = ["T1", "A", "Al", "S", "10", "1000", "True", "0.5", "0.5", "1", "-5.0", "1",
+            "0.1", "0.1", "0.1", "0.1", "0.1", "120.0", "4", "g"]
+    quoted = list(base)
+    quoted[3] = '"say ""hi"", then\nleave"'  # a made-up title with quotes, a comma and a line break
+    empty = list(base)
+    empty[1] = ""
+    bad = list(base)
+    bad[4] = "oops"
+    lower = list(base)
+    lower[6] = "true"
+    lines = [header] + [",".join([str(i)] + r) for i, r in enumerate([quoted, empty, bad, lower])]
+    path = tmp_path / "listings.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    rows = {r["number"]: r for r in read_tracks_csv(spark, str(path)).collect()}
+    assert rows[0]["track_name"] == 'say "hi", then\nleave'
+    assert rows[1]["artists"] is None
+    assert rows[2]["popularity"] is None
+    assert rows[0]["explicit"] is True and rows[3]["explicit"] is True
+    v = validate_load(spark, str(path)).first()
+    assert (v["rows"], v["malformed_rows"], v["null_popularity"], v["null_artists"]) == (4, 1, 1, 1)
