@@ -176,3 +176,121 @@ def feed_anomalies(listings: DataFrame, changes: DataFrame) -> DataFrame:
         .where(F.size("anomalies") > 0)
     )
 
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+# Order key of a change as one number: changed_at in microseconds, then change_id.
+_KEY = "(epoch_us(changed_at)::HUGEINT * 10000000000000 + change_id)"
+
+CATALOG_MERGE_CHANGES_SQL = f"""
+WITH reset AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY number ORDER BY changed_at DESC, change_id DESC) AS rk
+    FROM listing_changes WHERE op IN ('insert', 'delete')
+  ) WHERE rk = 1
+), upd AS (
+  SELECT u.* FROM listing_changes u LEFT JOIN reset r ON u.number = r.number
+  WHERE u.op = 'update'
+    AND (r.number IS NULL OR u.changed_at > r.changed_at
+         OR (u.changed_at = r.changed_at AND u.change_id > r.change_id))
+), vals AS (
+  SELECT number, {", ".join(f"arg_max({_q(c)}, {_KEY}) FILTER (WHERE {_q(c)} IS NOT NULL) AS u_{c}" for c in VALUE_COLUMNS)}
+  FROM upd GROUP BY number
+), s AS (
+  SELECT coalesce(r.number, v.number) AS number, r.op AS r_op,
+         {", ".join(f"r.{_q(c)} AS r_{c}" for c in VALUE_COLUMNS)},
+         {", ".join(f"v.u_{c}" for c in VALUE_COLUMNS)}
+  FROM reset r FULL JOIN vals v ON r.number = v.number
+)
+SELECT coalesce(b.number, s.number)::BIGINT AS number,
+       {", ".join(f"CASE WHEN s.r_op = 'insert' THEN coalesce(s.u_{c}, s.r_{c}) ELSE coalesce(s.u_{c}, b.{_q(c)}) END AS {_q(c)}" for c in VALUE_COLUMNS)}
+FROM track_listings b FULL JOIN s ON b.number = s.number
+WHERE CASE WHEN s.r_op = 'delete' THEN FALSE WHEN s.r_op = 'insert' THEN TRUE ELSE b.number IS NOT NULL END
+"""
+
+_VALS = ", ".join(_q(c) for c in VALUE_COLUMNS)
+
+CHANGE_FEED_ANOMALIES_SQL = f"""
+WITH o AS (
+  SELECT c.change_id, c.number::BIGINT AS number, c.op, c.changed_at,
+         last_value(CASE WHEN c.op IN ('insert', 'delete') THEN c.op END IGNORE NULLS) OVER (
+           PARTITION BY c.number ORDER BY c.changed_at, c.change_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_reset,
+         max(c.changed_at) OVER (PARTITION BY c.number ORDER BY c.change_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_latest,
+         row_number() OVER (PARTITION BY c.number, c.op, c.changed_at, {", ".join("c." + _q(v) for v in VALUE_COLUMNS)}
+                            ORDER BY c.change_id) AS copy_rank,
+         EXISTS (SELECT 1 FROM track_listings t WHERE t.number = c.number) AS in_base
+  FROM listing_changes c
+), v AS (
+  SELECT number, changed_at, count(*) AS variants
+  FROM (SELECT DISTINCT number, changed_at, op, {_VALS} FROM listing_changes) GROUP BY number, changed_at
+), l AS (
+  SELECT o.*, v.variants,
+         CASE WHEN prev_reset = 'insert' THEN TRUE WHEN prev_reset = 'delete' THEN FALSE ELSE in_base END AS ex
+  FROM o JOIN v ON o.number = v.number AND o.changed_at = v.changed_at
+)
+SELECT change_id, number, op, changed_at, anomalies FROM (
+  SELECT change_id, number, op, changed_at,
+         list_sort(list_filter([
+           CASE WHEN ex AND op = 'insert' THEN 'insert_existing' END,
+           CASE WHEN NOT ex AND op = 'update' THEN 'update_missing' END,
+           CASE WHEN NOT ex AND op = 'delete' THEN 'delete_missing' END,
+           CASE WHEN prev_latest > changed_at THEN 'late_arrival' END,
+           CASE WHEN copy_rank > 1 THEN 'replay' END,
+           CASE WHEN variants > 1 THEN 'tie' END
+         ], lambda x: x IS NOT NULL)) AS anomalies
+  FROM l
+) WHERE len(anomalies) > 0
+"""
+
+_ORDER = "ORDER BY changed_at NULLS FIRST, change_id NULLS FIRST"
+_RESET = "op IN ('base', 'insert', 'delete')"
+
+CATALOG_VERSION_HISTORY_SQL = f"""
+WITH ch AS (
+  SELECT number::BIGINT AS number, change_id, op, changed_at, {_VALS} FROM listing_changes
+), ev AS (
+  SELECT number::BIGINT AS number, NULL::BIGINT AS change_id, 'base' AS op, NULL::TIMESTAMPTZ AS changed_at, {_VALS}
+  FROM track_listings WHERE number IN (SELECT number FROM ch)
+  UNION ALL SELECT * FROM ch
+), seg AS (
+  SELECT *, sum(CASE WHEN {_RESET} THEN 1 ELSE 0 END) OVER (PARTITION BY number {_ORDER} ROWS UNBOUNDED PRECEDING) AS g
+  FROM ev
+), st AS (
+  SELECT number, change_id, op, changed_at,
+         coalesce(first_value(op) OVER w IN ('base', 'insert'), FALSE) AS ex,
+         {", ".join(
+             f"CASE WHEN coalesce(first_value(op) OVER w IN ('base', 'insert'), FALSE) THEN coalesce("
+             f"last_value(CASE WHEN op = 'update' THEN {_q(c)} END IGNORE NULLS) OVER w, first_value({_q(c)}) OVER w) END AS {_q(c)}"
+             for c in VALUE_COLUMNS)}
+  FROM seg
+  WINDOW w AS (PARTITION BY number, g {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), ch2 AS (
+  SELECT *,
+         CASE WHEN op = 'base' THEN TRUE
+              ELSE ex <> coalesce(lag(ex) OVER p, FALSE)
+                   OR (ex AND ({" OR ".join(f"{_q(c)} IS DISTINCT FROM lag({_q(c)}) OVER p" for c in VALUE_COLUMNS)}))
+         END AS changed,
+         bool_or(op = 'base') OVER (PARTITION BY number) AS has_base
+  FROM st
+  WINDOW p AS (PARTITION BY number {_ORDER})
+), v AS (
+  SELECT *,
+         sum(CASE WHEN changed AND ex THEN 1 ELSE 0 END) OVER (PARTITION BY number {_ORDER} ROWS UNBOUNDED PRECEDING) AS n,
+         first_value(CASE WHEN changed THEN changed_at END IGNORE NULLS) OVER (
+           PARTITION BY number {_ORDER} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+  FROM ch2
+)
+SELECT number, (n - CASE WHEN has_base THEN 1 ELSE 0 END)::INT AS version, changed_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current, {_VALS}
+FROM v WHERE changed AND ex
+UNION ALL
+SELECT number::BIGINT, 0, NULL::TIMESTAMPTZ, NULL::TIMESTAMPTZ, TRUE, {_VALS}
+FROM track_listings WHERE number NOT IN (SELECT number FROM ch)
+"""

@@ -176,3 +176,88 @@ def file_audit(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "blank").alias("blank_records"),
         F.count_if(F.col("malformed")).alias("malformed_records"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+def _sql_field(i: int, name: str, dtype: T.DataType) -> tuple[str, str]:
+    """(typed value, failure flag) of field ``i`` (0-based) as DuckDB SQL over ``fields``."""
+    raw = f"(CASE WHEN len(fields) > {i} THEN fields[{i + 1}] END)"
+    present = f"({raw} IS NOT NULL AND {raw} <> '')"
+    if isinstance(dtype, T.IntegerType):
+        ok = f"(regexp_full_match({raw}, '[+-]?[0-9]+') AND TRY_CAST({raw} AS INTEGER) IS NOT NULL)"
+        value = f"CASE WHEN {present} AND {ok} THEN TRY_CAST({raw} AS INTEGER) END"
+    elif isinstance(dtype, T.FloatType):
+        ok = f"regexp_full_match({raw}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
+        value = f"CASE WHEN {present} AND {ok} THEN CAST({raw} AS FLOAT) END"
+    elif isinstance(dtype, T.BooleanType):
+        ok = f"(lower({raw}) IN ('true', 'false'))"
+        value = f"CASE WHEN {present} AND {ok} THEN lower({raw}) = 'true' END"
+    else:
+        ok = "TRUE"
+        value = f"CASE WHEN {present} THEN {raw} END"
+    return value, f"({present} AND NOT coalesce({ok}, FALSE))"
+
+
+_SQL_FIELDS = [_sql_field(i, n, t) for i, (n, t) in enumerate(FEED_FIELDS)]
+
+_SQL_REASON = (
+    f"CASE WHEN len(fields) <> {N_FIELDS} THEN 'field_count' "
+    + " ".join(f"WHEN {fail} THEN 'bad_{n}'" for (n, _), (_, fail) in zip(FEED_FIELDS, _SQL_FIELDS))
+    + " END"
+)
+
+_SQL_KINDS = f"""
+WITH r AS (
+  SELECT *, regexp_replace(record, '\\r$', '') AS t FROM listing_feed
+), k AS (
+  SELECT *, CASE WHEN lower(regexp_replace(t, '^\\x{{FEFF}}', '')) = '{HEADER.lower()}' THEN 'header'
+                 WHEN t = '' THEN 'blank' ELSE 'data' END AS kind
+  FROM r
+), f AS (
+  SELECT *, CASE WHEN kind = 'data' THEN list_transform(
+      regexp_extract_all(',' || t, ',((?:[^,"]|"[^"]*"|"[^"]*$)*)', 1),
+      lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) END AS fields
+  FROM k
+), p AS (
+  SELECT record_id, source_file, line_no, received_at, record, kind,
+         {", ".join(f"{v} AS {n}" for (n, _), (v, _) in zip(FEED_FIELDS, _SQL_FIELDS))},
+         CASE WHEN kind = 'data' THEN {_SQL_REASON} END AS reason
+  FROM f
+)
+"""
+
+FEED_TYPED_LOAD_SQL = _SQL_KINDS + (
+    "SELECT record_id, source_file, line_no, "
+    + ", ".join(n for n, _ in FEED_FIELDS)
+    + ", reason IS NOT NULL AS malformed FROM p WHERE kind = 'data'"
+)
+
+FEED_MALFORMED_RECORDS_SQL = _SQL_KINDS + (
+    "SELECT record_id, source_file, line_no, record, reason FROM p WHERE reason IS NOT NULL"
+)
+
+FEED_FILE_AUDIT_SQL = _SQL_KINDS + """
+SELECT source_file, min(received_at) AS received_at, count(*)::BIGINT AS records,
+       coalesce(bool_or(line_no = 1 AND kind = 'header') FILTER (WHERE line_no = 1), FALSE) AS header_ok,
+       (count(*) FILTER (WHERE kind = 'data'))::BIGINT AS data_records,
+       (count(*) FILTER (WHERE kind = 'blank'))::BIGINT AS blank_records,
+       (count(*) FILTER (WHERE reason IS NOT NULL))::BIGINT AS malformed_records
+FROM p GROUP BY source_file
+"""
+
+FEED_LOAD_VALIDATION_SQL = _SQL_KINDS + "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    [
+        "SELECT 'records' AS metric, count(*)::BIGINT AS value FROM p",
+        "SELECT 'header_records', (count(*) FILTER (WHERE kind = 'header'))::BIGINT FROM p",
+        "SELECT 'blank_records', (count(*) FILTER (WHERE kind = 'blank'))::BIGINT FROM p",
+        "SELECT 'data_records', (count(*) FILTER (WHERE kind = 'data'))::BIGINT FROM p",
+        "SELECT 'malformed_records', (count(*) FILTER (WHERE reason IS NOT NULL))::BIGINT FROM p",
+        "SELECT 'repeated_records', (count(*) - count(DISTINCT record))::BIGINT FROM p WHERE kind = 'data'",
+    ]
+    + [
+        f"SELECT 'null_{n}', (count(*) FILTER (WHERE kind = 'data' AND {n} IS NULL))::BIGINT FROM p"
+        for n, _ in FEED_FIELDS
+    ]
+) + "\n)"
