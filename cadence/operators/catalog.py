@@ -316,7 +316,7 @@ def artist_name_variants(df: DataFrame, sep: str = ";") -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ equivalent SQL (DuckDB), used by the tests
 
 GENRE_SUMMARY_SQL = """
 SELECT track_genre, count(*)::BIGINT AS listings, count(DISTINCT track_id)::BIGINT AS distinct_tracks,

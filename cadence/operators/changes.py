@@ -178,7 +178,7 @@ def feed_anomalies(listings: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ equivalent SQL (DuckDB), used by the tests
 
 def _q(c: str) -> str:
     return f'"{c}"'

@@ -120,7 +120,7 @@ def artist_pair_cooccurrence(df: DataFrame, sep: str = ";") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``track_listings`` view, used to test the plans above.
+# Equivalent SQL (DuckDB) over a ``track_listings`` view, used to test the plans above.
 COLLABORATION_STATS_SQL = """
 SELECT array_to_string(list_sort(string_split(artists, ';')), ';') AS artists,
        count(*)::BIGINT AS count, avg(popularity)::DOUBLE AS avg_collab_popularity

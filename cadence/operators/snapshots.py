@@ -349,7 +349,7 @@ def upsert_latest_popularity(listings: DataFrame, snaps: DataFrame) -> DataFrame
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ equivalent SQL (DuckDB), used by the tests
 
 _DEDUP = "(SELECT DISTINCT ON (snapshot_id) * FROM popularity_snapshots ORDER BY snapshot_id)"
 _DAY = "(epoch_us(observed_at) // 86400000000)"

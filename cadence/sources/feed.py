@@ -126,7 +126,7 @@ def parse_records(feed: DataFrame) -> DataFrame:
 
 
 def typed_load(feed: DataFrame) -> DataFrame:
-    """Contracted typed rows: ids, the 21 typed columns and the malformed flag."""
+    """Typed rows: ids, the 21 typed columns and the malformed flag."""
     return parse_records(feed).drop("reason", "record")
 
 
@@ -178,7 +178,7 @@ def file_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ equivalent SQL (DuckDB), used by the tests
 
 def _sql_field(i: int, name: str, dtype: T.DataType) -> tuple[str, str]:
     """(typed value, failure flag) of field ``i`` (0-based) as DuckDB SQL over ``fields``."""

@@ -1,4 +1,4 @@
-"""Feed parsing against a character-by-character reference parser in plain Python."""
+"""Feed parsing against an independent character-by-character parser in plain Python."""
 
 import os
 import re
@@ -46,7 +46,7 @@ def type_field(raw, kind):
     return raw, True
 
 
-def reference(data_dir):
+def independent_parse(data_dir):
     rows = pq.read_table(os.path.join(data_dir, "listing_feed.parquet")).to_pylist()
     out = {}
     header = ",".join(COLS).lower()
@@ -74,9 +74,9 @@ def reference(data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_reference(spark, data_root, folder):
+def test_parse_matches_independent_parser(spark, data_root, folder):
     d = os.path.join(data_root, folder)
-    want = reference(d)
+    want = independent_parse(d)
     got = FD.parse_records(feed(spark, d)).collect()
     assert len(got) == len(want)
     for r in got:
@@ -94,14 +94,14 @@ def test_parse_matches_reference(spark, data_root, folder):
 def test_typed_load_writes_tables(spark, sf001):
     out = P.feed_typed_load(spark, sf001)
     assert out.columns == P.TYPED_COLUMNS
-    assert out.count() == len(reference(sf001))
+    assert out.count() == len(independent_parse(sf001))
 
 
 def test_validation_counts_add_up(spark, data_root):
     d = os.path.join(data_root, "odd")
     m = {r["metric"]: r["value"] for r in P.feed_load_validation(spark, d).collect()}
     assert m["records"] == m["header_records"] + m["blank_records"] + m["data_records"]
-    want = reference(d)
+    want = independent_parse(d)
     assert m["data_records"] == len(want)
     assert m["malformed_records"] == sum(1 for _, reason in want.values() if reason)
     audit = P.feed_file_audit(spark, d).collect()
