@@ -79,6 +79,14 @@ def tempo_sweet_spot(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.tempo_sweet_spot(listings(spark, data_dir), n=5)
 
 
+def tempo_band_lift_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.tempo_band_lift(listings(spark, data_dir))
+
+
+def explicit_valence_gap_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.explicit_valence_gap_by_genre(listings(spark, data_dir), width=10)
+
+
 def explicit_split_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.explicit_split(listings(spark, data_dir))
 
