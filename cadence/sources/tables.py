@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.schema import LISTING_COLUMNS, TRACKS
 
@@ -63,7 +64,7 @@ def validate_load(spark: SparkSession, path: str, schema=TRACKS, multiline: bool
     record column, which also makes the reader parse all of them.
     """
     corrupt = "_corrupt_record"
-    with_corrupt = schema.add(corrupt, "string")
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType(), True)])
     df = (
         spark.read.schema(with_corrupt)
         .option("header", True)
