@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cadence.operators import changes as CH
 from cadence.operators import snapshots as S
-from cadence.schema import LISTING_COLUMNS
 from cadence.session import run_folder, work_root
 from cadence.sources.sinks import publish_table, write_table
 from cadence.sources.tables import changes, listings, snapshots

@@ -1,8 +1,6 @@
 """Boundary, NULL and tie cases on small tables built here."""
 
-import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from cadence.functions.stats import classify_correlation

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from cadence.operators import snapshots as S
 from cadence.sources import feed as FD
