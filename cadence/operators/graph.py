@@ -56,7 +56,8 @@ def connected_components(df: DataFrame, sep: str = ";", max_iterations: int = 10
     """
     links = cut_lineage(_directed(weighted_edges(df, sep)))
     labels = cut_lineage(nodes(df, sep).select("artist", F.col("artist").alias("component")))
-    for i in range(max_iterations):
+    kept = []
+    for i in range(1, max_iterations + 1):
         offered = (
             links.join(labels.withColumnRenamed("artist", "src"), "src")
             .groupBy(F.col("dst").alias("artist"))
@@ -67,7 +68,15 @@ def connected_components(df: DataFrame, sep: str = ";", max_iterations: int = 10
             F.least("component", F.coalesce("offer", "component")).alias("component"),
             (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("_moved"),
         )
-        updated = cut_lineage(updated)
+        if i % CHECKPOINT_EVERY == 0:
+            updated = cut_lineage(updated)
+            for old in kept:
+                old.unpersist()
+            kept = []
+        else:
+            # Cached between checkpoints; a lost executor recomputes at most a few steps.
+            updated = updated.persist()
+            kept.append(updated)
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
@@ -144,6 +153,7 @@ def hops_from_top_artist(df: DataFrame, sep: str = ";", max_hops: int = 100000)
     links = cut_lineage(_directed(weighted_edges(df, sep)))
     visited = cut_lineage(spark.createDataFrame([(source, 0)], "artist string, hops int"))
     frontier = visited
+    kept = []
     for level in range(1, max_hops + 1):
         nxt = (
             frontier.join(links, frontier["artist"] == links["src"])
@@ -151,10 +161,16 @@ def hops_from_top_artist(df: DataFrame, sep: str = ";", max_hops: int = 100000)
             .distinct()
             .join(visited, "artist", "left_anti")
             .withColumn("hops", F.lit(level))
-        )
-        nxt = cut_lineage(nxt)
+        ).persist()
+        kept.append(nxt)
         if nxt.limit(1).count() == 0:
             break
-        visited = cut_lineage(visited.unionByName(nxt))
+        visited = visited.unionByName(nxt)
+        if level % CHECKPOINT_EVERY == 0:
+            visited = cut_lineage(visited)
+            nxt = cut_lineage(nxt)
+            for old in kept:
+                old.unpersist()
+            kept = []
         frontier = nxt
     return visited
