@@ -89,7 +89,8 @@ def ingest_snapshots(
                 .select("observed_day", "snapshot_id")
             )
             rows = rows.join(seen, ["observed_day", "snapshot_id"], "left_anti")
-        write_batch(rows, table, batch_id, ["observed_day"])
+        # One file per observation day and batch instead of one per task and day.
+        write_batch(rows.repartition("observed_day"), table, batch_id, ["observed_day"])
 
     run_to_end(snapshot_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
     return read_ingested(spark, table)
