@@ -152,15 +152,19 @@ def feed_anomalies(listings: DataFrame, changes: DataFrame) -> DataFrame:
     ch = changes.select(F.col("number").cast("bigint").alias("number"), "change_id", "op", "changed_at",
                         *VALUE_COLUMNS)
     content = ["number", "op", "changed_at", *VALUE_COLUMNS]
-    w_same = Window.partitionBy(*content).orderBy("change_id")
-    replay = F.row_number().over(w_same) > 1
+    # A replay repeats an earlier change exactly: compare with the first change
+    # id of its content (a partial aggregate, so many replays of one change do
+    # not pile into one sorted window), joined back NULL-safely.
+    first = ch.groupBy(*content).agg(F.min("change_id").alias("_first"))
+    same = [ch[c].eqNullSafe(first[c]) for c in content]
+    replays = ch.join(first, same).select(ch["change_id"], (ch["change_id"] > first["_first"]).alias("_replay"))
     variants = ch.groupBy("number", "changed_at").agg(
         F.count_distinct(F.struct("op", *VALUE_COLUMNS)).alias("_variants")
     )
     w_arrival = Window.partitionBy("number").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
     late = F.max("changed_at").over(w_arrival) > F.col("changed_at")
-    flags = ch.select("change_id", "number", "changed_at", replay.alias("_replay"), late.alias("_late"))
-    flags = flags.join(variants, ["number", "changed_at"])
+    flags = ch.select("change_id", "number", "changed_at", late.alias("_late"))
+    flags = flags.join(variants, ["number", "changed_at"]).join(replays, "change_id")
     st = _states(listings, changes).where(F.col("op") != "base").select("change_id", "op", "exists_before")
     labels = F.array_compact(F.array(
         F.when(F.col("exists_before") & (F.col("op") == INSERT), F.lit("insert_existing")),
