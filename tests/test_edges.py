@@ -162,7 +162,7 @@ def test_csv_reader_and_validation(spark, tmp_path):
     empty = list(base)
     empty[1] = ""
     bad = list(base)
-    bad[4] = "oops"
+    bad[4] = "oops"  # deliberately corrupted for the test: text in an integer field
     lower = list(base)
     lower[6] = "true"
     lines = [header] + [",".join([str(i)] + r) for i, r in enumerate([quoted, empty, bad, lower])]
