@@ -118,9 +118,9 @@ def pagerank(
             .groupBy(F.col("dst").alias("artist"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("c"))
         )
-        scores = scores.join(contrib, "artist", "left").select(
-            "artist", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
-        )
+        # Links are undirected, so every node receives weight: the contributions
+        # cover all nodes and need no join back to the previous scores.
+        scores = contrib.select("artist", (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"))
         if i % CHECKPOINT_EVERY == 0:
             scores = cut_lineage(scores)
             # Change over the last few steps bounds the distance to the fixed point.
