@@ -42,7 +42,9 @@ def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
         for c in VALUE_COLUMNS
     ])
     summary = resets.join(last_upd, "number", "full")
-    keys = summary.select("number")
+    # Every listing in the feed has a reset or an update after it, so the
+    # changed keys are the feed's distinct numbers.
+    keys = ch.select("number").distinct()
     base = listings.select(F.col("number").cast("bigint").alias("number"), *VALUE_COLUMNS)
     # Listings without changes pass through untouched: the base table is only
     # probed against the changed keys, never shuffled as a whole, when the feed
