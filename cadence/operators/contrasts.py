@@ -25,10 +25,12 @@ def _album_means(df: DataFrame) -> DataFrame:
 
 
 def _hit_rows(df: DataFrame, min_score: int, max_group_mean: float) -> DataFrame:
+    # Album means come from one partial aggregate (one row per album and task
+    # reaches the shuffle, however large the album); the weak albums then meet
+    # the candidate hits in a join.
+    weak = _album_means(df).where(F.col("avg_album_popularity") < max_group_mean)
     hits = df.where((F.col("popularity") > min_score) & F.col("album_name").isNotNull())
-    # Only albums holding a candidate hit need a mean; the semi-join shrinks the aggregate.
-    albums = _album_means(df.join(hits.select("album_name").distinct(), "album_name", "left_semi"))
-    return hits.join(albums, "album_name").where(F.col("avg_album_popularity") < max_group_mean)
+    return hits.join(weak, "album_name")
 
 
 def breakthrough_tracks(df: DataFrame, min_score: int = 80, max_group_mean: float = 50) -> DataFrame:
