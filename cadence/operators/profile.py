@@ -4,9 +4,9 @@ Numeric statistics and quantile sketches for all numeric columns come from one
 global aggregate (one scan, partial aggregation on every task).  Value
 frequencies for text and boolean columns come from one unpivoted
 ``(column, value)`` aggregate, which keeps NULL as a value; the per-column
-top-k then runs as a distributed ``TakeOrderedAndProject`` over that
-aggregate rather than a window that would sort every distinct value of a
-column in one task.
+top-k is ``row_number() <= k`` over that aggregate, which Spark runs with a
+per-partition group limit before the ranking shuffle, so no task sorts every
+distinct value of a column.
 """
 
 from __future__ import annotations
