@@ -1,4 +1,4 @@
-"""Jobs over the popularity snapshot stream and its joins to the catalog (batch form)."""
+"""Batch jobs over the popularity snapshot table and its joins to the catalog."""
 
 from __future__ import annotations
 
