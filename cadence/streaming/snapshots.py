@@ -112,10 +112,17 @@ def _upsert_log(spark: SparkSession, table: str) -> Callable[[DataFrame, int], N
 
 
 def latest_by_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Current value of each key in an update log: its row from the latest batch."""
+    """Current value of each key in an update log: its row from the latest batch.
+
+    One partial aggregate over the log (a key appears at most once per batch).
+    """
     log = spark.read.parquet(table)
-    latest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, [*keys, "batch_id"]).drop("batch_id")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    return (
+        log.groupBy(*keys)
+        .agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    )
 
 
 def latest_popularity_per_track_market(
