@@ -175,3 +175,22 @@ def test_csv_reader_and_validation(spark, tmp_path):
     assert rows[0]["explicit"] is True and rows[3]["explicit"] is True
     v = validate_load(spark, str(path)).first()
     assert (v["rows"], v["malformed_rows"], v["null_popularity"], v["null_artists"]) == (4, 1, 1, 1)
+
+
+def test_near_duplicate_laws(spark):
+    from cadence.operators import catalog
+
+    rows = [
+        {"track_id": "t1", "track_name": "Night  Drive", "artists": "Ana;Bo"},
+        {"track_id": "t2", "track_name": "night drive ", "artists": "BO; ana"},
+        {"track_id": "t3", "track_name": "ＮＩＧＨＴ DRIVE", "artists": "Bo;Ana;Ana"},  # full-width letters
+        {"track_id": "t4", "track_name": "Night Drive", "artists": "Cy"},
+        {"track_id": "t5", "track_name": "   ", "artists": "Ana;Bo"},
+    ]
+    got = catalog.near_duplicate_tracks(tracks(spark, rows)).collect()
+    assert [(r["norm_track_name"], r["norm_artists"], list(r["track_ids"]), r["track_count"]) for r in got] == [
+        ("night drive", "ana;bo", ["t1", "t2", "t3"], 3)
+    ]
+    variants = {r["normalized_name"]: list(r["variants"])
+                for r in catalog.artist_name_variants(tracks(spark, rows)).collect()}
+    assert variants == {"ana": [" ana", "Ana"], "bo": ["BO", "Bo"]}
