@@ -122,6 +122,11 @@ def value_frequencies(df: DataFrame, cols) -> DataFrame:
     return stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def distinct_counts(df: DataFrame, cols=STRING_COLUMNS) -> DataFrame:
+    """Per column: exact number of distinct values, NULL counted as a value."""
+    return value_frequencies(df, cols).groupBy("column").agg(F.count(F.lit(1)).alias("distinct_count"))
+
+
 def _freq_order():
     return [F.col("count").desc(), F.col("value").asc_nulls_last()]
 

@@ -35,7 +35,9 @@ def test_numeric_profile_and_all_null(spark):
 def test_frequencies_with_null(spark):
     df = tracks(spark, [{"artists": "a"}, {"artists": "a"}, {"artists": "b"}, {"artists": None},
                         {"explicit": True}, {"explicit": False}, {"explicit": False}])
-    top = profile.top_values(df.limit(4), ["artists"], k=5).orderBy("rank").collect()
+    first4 = df.where(F.col("number") < 4)
+    assert profile.distinct_counts(first4, ["artists"]).first()["distinct_count"] == 3
+    top = profile.top_values(first4, ["artists"], k=5).orderBy("rank").collect()
     assert [(r["value"], r["count"]) for r in top] == [("a", 2), ("b", 1), (None, 1)]
     assert top[0]["distinct_count"] == 3
     b = profile.boolean_frequencies(df.where(F.col("number") >= 3)).collect()
