@@ -196,3 +196,17 @@ def test_near_duplicate_laws(spark):
     variants = {r["normalized_name"]: list(r["variants"])
                 for r in catalog.artist_name_variants(tracks(spark, rows)).collect()}
     assert variants == {"ana": [" ana", "Ana"], "bo": ["BO", "Bo"]}
+
+
+def test_report_keeps_nulls_and_text(spark, tmp_path):
+    import glob
+    import os
+
+    from cadence.sources.sinks import write_report
+
+    df = spark.createDataFrame([("Zoë", None)], "name string, score double")
+    path = write_report(df, str(tmp_path / "report"), single_file=True)
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(os.path.join(path, "*.json")))
+    assert '"name":"Zoë"' in text and '"score":null' in text
+    back = spark.read.schema(df.schema).json(path).collect()
+    assert [tuple(r) for r in back] == [("Zoë", None)]
