@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import language, quality_rules, secrets, toxicity
+from cadence.llm import language, near_duplicates, quality_rules, secrets, toxicity
 from cadence.llm import text as tx
 
 
@@ -51,3 +51,9 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
     judged = quality_rules.apply_quality_rules(tx.documents(spark, data_dir))
     return judged.select("doc_id", "stats.*", "base_failed", "kept", "log_perplexity")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = near_duplicates.near_duplicate_groups(tx.documents(spark, data_dir), shingle=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
