@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import language, near_duplicates, quality_rules, secrets, toxicity
+from cadence.llm import byte_bpe, decontamination, language, near_duplicates, quality_rules, secrets, toxicity
 from cadence.llm import text as tx
 
 
@@ -57,3 +57,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(tx.documents(spark, data_dir), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, exactly or edited, with the item and the alignment's score."""
+    found = decontamination.find_benchmark_passages(tx.documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE token count of every document, with digests of its ids and of the text decoded from them."""
+    coded = byte_bpe.decode(byte_bpe.encode(tx.documents(spark, data_dir)))
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
