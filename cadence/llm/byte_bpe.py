@@ -1,10 +1,9 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
 A piece of text is cut into tokens without replaying merges.  An Aho-Corasick
-automaton over the vocabulary (bytes read as Latin-1 characters) gives the
-tokens that start at each byte, longest first.  The encoder takes the longest
-token that is compatible with the one before it and steps back when none is
-left.  Two adjacent tokens are compatible if merging their joined bytes yields
+automaton over the vocabulary (bytes read as Latin-1 characters) gives the row
+of longest tokens.  Where two neighbours in it are incompatible, the encoder
+takes the next shorter token instead and steps back when none is left.  Two adjacent tokens are compatible if merging their joined bytes yields
 exactly those two; a row of pairwise compatible tokens is the one that the
 merges would produce.  Compatibility and encoded pieces are remembered, within
 bounds.
@@ -33,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Split pattern that the rank files were trained with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries kept in each memo of a worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -66,63 +65,96 @@ class ByteBpe:
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
         self.find = regex.compile(PATTERN).findall
-        self.compatible = _Memo(lambda pair: self.merge(self.tokens[pair[0]] + self.tokens[pair[1]]) == list(pair))
+        self.edges = _Memo(self._token_edges)
+        self.shorter = _Memo(self._shorter)
+        self.compatible = _Memo(lambda pair: self._compatible(*pair))
         self.pieces = _Memo(self.encode_piece)
-        self.spaced = _Memo(self._encode_spaced)
+        self.parts = _Memo(self._encode_part)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Plain BPE: merge the adjacent parts of lowest joint rank until none is in the vocabulary."""
+    def merge(self, piece: bytes) -> Iterator[list[bytes]]:
+        """Plain BPE: the parts of ``piece`` before and after each merge of the adjacent pair of lowest rank."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, sys.maxsize), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        while True:
+            yield parts
+            rank, i = min(((self.ranks.get(a + b, sys.maxsize), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))), default=(sys.maxsize, 0))
             if rank == sys.maxsize:
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[part] for part in parts]
+                return
+            parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2 :]]
+
+    def _token_edges(self, token: int) -> tuple[list, list] | None:
+        """First and last parts that a token passes through, each with the ranks at which it appears and vanishes."""
+        states = list(self.merge(self.tokens[token]))
+        if len(states[-1]) > 1:
+            return None  # merges never produce this token
+        edges = []
+        for end in (0, -1):
+            chain_ = list(dict.fromkeys(parts[end] for parts in states))
+            born = [-1, *(self.ranks[part] for part in chain_[1:])]
+            edges.append(list(zip(chain_, born, [*born[1:], sys.maxsize], strict=True)))
+        return edges[0], edges[1]
+
+    def _compatible(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of two tokens together leaves exactly these two."""
+        if self.edges[left] is None or self.edges[right] is None:
+            return False
+        for a, a_born, a_gone in self.edges[left][1]:
+            for b, b_born, b_gone in self.edges[right][0]:
+                joint = self.ranks.get(a + b)
+                if joint is not None:
+                    when = max(joint, a_born, b_born)
+                    if when < a_gone and (when < b_gone or when == b_gone == joint):  # of equal ranks the left pair merges first
+                        return False
+        return True
+
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that is a proper prefix of this one."""
+        data = self.tokens[token]
+        return next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), None)
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Tokens of one match of the split pattern."""
         data = piece.encode()
         if data in self.ranks:
             return (self.ranks[data],)
-        begin: list[list[tuple[int, int]]] = [[] for _ in data]
-        for end, (size, rank) in self.automaton.iter(data.decode("latin-1")):
-            begin[end - size + 1].append((size, rank))  # shorter tokens end first
+        chars, compatible = data.decode("latin-1"), self.compatible
+        longest = [token for _, (_, token) in self.automaton.iter_long(chars)]
+        if all([compatible[pair] for pair in zip(longest, longest[1:])]):
+            return tuple(longest)
         tokens: list[int] = []
-        starts = [0]
-        options = [begin[0].copy()]
-        dead = set()
-        while starts[-1] < len(data):
-            at = starts[-1]
-            while options[-1]:
-                size, rank = options[-1].pop()
-                if at + size not in dead and (not tokens or self.compatible[tokens[-1], rank]):
-                    tokens.append(rank)
-                    starts.append(at + size)
-                    options.append(begin[at + size].copy() if at + size < len(data) else [])
-                    break
-            else:  # no token leads on from here: never return to this byte
+        dead = set()  # bytes from which no compatible row leads to the end
+        at, token = 0, longest[0]
+        while True:
+            end = at + len(self.tokens[token])
+            if end not in dead and (not tokens or compatible[tokens[-1], token]):
+                tokens.append(token)
+                if end == len(data):
+                    return tuple(tokens)
+                at = end
+                token = next(self.automaton.iter_long(chars, at))[1][1]
+                continue
+            token = self.shorter[token]
+            while token is None:
                 dead.add(at)
-                tokens.pop()
-                starts.pop()
-                options.pop()
-        return tuple(tokens)
-
-    def _encode_spaced(self, part: str) -> tuple[int, ...] | None:
-        """Tokens of a space and ``part``; None if white space at its ends could join that around it."""
-        if not part or part[0].isspace() or part[-1].isspace():
+                at -= len(self.tokens[tokens[-1]])
+                token = self.shorter[tokens.pop()]
+
+    def _encode_part(self, part: str) -> tuple[int, ...] | None:
+        """Tokens of a line break and its next word, or of a space and ``part``; None if more white space may join it."""
+        words = part[1:] if part[:1] == "\n" else part
+        if not words or words[0].isspace() or words[-1].isspace():
             return None
-        return tuple(chain.from_iterable(map(self.pieces.__getitem__, self.find(" " + part))))
+        return tuple(chain.from_iterable(map(self.pieces.__getitem__, self.find(part if words is not part else " " + part))))
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text.
 
-        A single space between two other characters always begins a new piece,
-        so the text is cut there first and each distinct part is encoded once.
+        A single space or line break between two other characters always begins
+        a new piece, so the text is cut there first and each distinct part is
+        encoded once.
         """
-        head, *rest = text.split(" ")
-        parts = list(map(self.spaced.__getitem__, rest))
-        if None in parts or not head or head[-1:].isspace():
+        head, *rest = text.replace("\n", " \n").split(" ")
+        parts = list(map(self.parts.__getitem__, rest))
+        if None in parts or not head or head[-1].isspace():
             parts = map(self.pieces.__getitem__, self.find(text))
         else:
             parts = chain([self.pieces[piece] for piece in self.find(head)], parts)
