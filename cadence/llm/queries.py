@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import byte_bpe, decontamination, language, near_duplicates, quality_rules, secrets, toxicity
+from cadence.llm import byte_bpe, decontamination, language, near_duplicates, quality_rules, secrets, token_files, toxicity
 from cadence.llm import text as tx
 
 
@@ -75,3 +77,9 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to binary files and read them back: place, count and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.read_token_digests(token_files.write_token_files(tx.documents(spark, data_dir), tokenizer, end_id=2))
