@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import byte_bpe, decontamination, language, near_duplicates, quality_rules, secrets, token_files, toxicity
+from cadence.llm import byte_bpe, decontamination, language, masked_lm, near_duplicates
+from cadence.llm import quality_rules, secrets, token_files, toxicity, weak_labels
 from cadence.llm import text as tx
 
 
@@ -83,3 +84,16 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to binary files and read them back: place, count and checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.read_token_digests(token_files.write_token_files(tx.documents(spark, data_dir), tokenizer, end_id=2))
+
+
+def masked_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a network trained on all of them."""
+    docs = tx.documents(spark, data_dir)
+    scored = masked_lm.score_masked(docs, masked_lm.fit_masked(docs))
+    return scored.select("doc_id", "log_likelihood", "n_words", (F.col("log_likelihood") / F.greatest("n_words", F.lit(1))).alias("mean_log_likelihood"))
+
+
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the agreement of heuristics."""
+    docs = tx.documents(spark, data_dir)
+    return weak_labels.score_quality(docs, weak_labels.fit_quality(docs)).select("doc_id", "score", "kept")

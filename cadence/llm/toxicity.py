@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm import text as tx
+from cadence.llm.linear import fit_logistic, sigmoid
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,19 +50,6 @@ def _ngrams(column: pa.Array, used: np.ndarray | None = None) -> Iterator[tuple[
         yield len(texts), pairs & ((1 << BITS) - 1), pairs >> BITS, np.log1p(times)
 
 
-def _fit_logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, y: np.ndarray, n_cols: int) -> tuple[np.ndarray, float]:
-    """Weights and intercept of an L2-penalised logistic model over sparse rows (Adam, full batches)."""
-    share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))  # both classes weigh the same
-    w, m, v = np.zeros(n_cols + 1), np.zeros(n_cols + 1), np.zeros(n_cols + 1)
-    for step in range(1, 301):
-        z = np.bincount(rows, values * w[cols], len(y)) + w[-1]
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) * share
-        grad = np.append(np.bincount(cols, values * error[rows], n_cols) + 1e-5 * w[:-1], error.sum())
-        m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
-        w -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return w[:-1], float(w[-1])
-
-
 def fit_toxicity(
     train: DataFrame,
     text: str = "text",
@@ -123,7 +111,7 @@ def fit_toxicity(
     rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
     cols = lists.flatten().to_numpy()
     scaled = ratio[best]
-    w, bias = _fit_logistic(rows, cols, scaled[cols] * sample["value"].combine_chunks().flatten().to_numpy(), sample["y"].to_numpy().astype(float), len(best))
+    w, bias = fit_logistic(rows, cols, scaled[cols] * sample["value"].combine_chunks().flatten().to_numpy(), sample["y"].to_numpy().astype(float), len(best))
     weights = np.zeros(1 << BITS)
     weights[bucket[best]] = w * scaled
     return ToxicityModel(weights, bias)
@@ -145,8 +133,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         for column in columns:
             parts = [np.zeros(0)]
             for n, bucket, row, value in _ngrams(column, used):
-                z = np.bincount(row, weights[bucket] * value, n) + bias
-                parts.append(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+                parts.append(sigmoid(np.bincount(row, weights[bucket] * value, n) + bias))
             yield pa.array(np.concatenate(parts))
 
     return docs.withColumn("score", score(F.col(text))).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
