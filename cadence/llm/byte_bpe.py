@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Split pattern that the rank files were trained with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries kept in each memo of a worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -140,6 +140,10 @@ class ByteBpe:
 
     def _encode_part(self, part: str) -> tuple[int, ...] | None:
         """Tokens of a line break and its next word, or of a space and ``part``; None if more white space may join it."""
+        if part.isalpha():
+            return self.encode_piece(" " + part)
+        if part[-1:] in (".", ",") and part[:-1].isalpha():
+            return self.parts[part[:-1]] + self.pieces[part[-1]]
         words = part[1:] if part[:1] == "\n" else part
         if not words or words[0].isspace() or words[-1].isspace():
             return None
@@ -160,8 +164,9 @@ class ByteBpe:
             parts = chain([self.pieces[piece] for piece in self.find(head)], parts)
         return np.fromiter(chain.from_iterable(parts), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that a row of tokens stands for."""
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def _codec(path: str) -> ByteBpe:
@@ -201,6 +206,6 @@ def decode(docs: DataFrame, ranks: str | None = None, ids: str = "ids") -> DataF
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(path)
         for column in columns:
-            yield pa.array([codec.decode(value) if value else b"" for value in column.to_pylist()], pa.binary())
+            yield pa.array([codec.decode(value.values.to_numpy()) if value.is_valid else b"" for value in column], pa.binary())
 
     return docs.withColumn("decoded", decoded(F.col(ids)))

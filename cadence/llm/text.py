@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Bytes of text handled in one vectorised step (a longer document is one step).
 STEP_BYTES = 1 << 20
 #: Bytes of text Spark sends to a Python worker at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\v\f\r"
 

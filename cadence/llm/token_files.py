@@ -38,7 +38,7 @@ BLOCK = 256
 #: Share of a block's differences that fit its packed width, in percent.
 FITTING = 90
 #: Encoded text parts kept in each worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -136,15 +136,26 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.ids = list(range(self.tokenizer.get_vocab_size()))  # one object for each id, shared by all remembered parts
+        ending = self.tokenizer.model.end_of_word_suffix
+        self.last = {token for name, token in self.tokenizer.get_vocab().items() if ending and name.endswith(ending)}
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts; a full stop or comma after a letter or digit is a token of its own and goes separately."""
         known = self.known
         marked = {part for part in parts if part[-1:] in (".", ",") and part[-2:-1].lower()[-1:].isalnum()}
-        new = list((parts - marked).union(part[:-1] for part in marked).union(".,").difference(known))
+        new = (parts - marked).union(part[:-1] for part in marked).union(".,").difference(known)
+        plain = [part for part in new if part.isalpha() and part.lower().isalpha()]
+        # One text of plain words is cheaper than many texts; each word has one token that ends it.
+        ids = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids
+        ends = [i + 1 for i, token in enumerate(ids) if token in self.last]
+        if len(ends) == len(plain):
+            for part, a, b in zip(plain, [0, *ends], ends):
+                known[part] = tuple([self.ids[token] for token in ids[a:b]])
+            new.difference_update(plain)
+        new = list(new)
         for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[part] = tuple(map(self.ids.__getitem__, coded.ids))
+            known[part] = tuple([self.ids[token] for token in coded.ids])
         for part in marked:
             known[part] = known[part[:-1]] + known[part[-1]]
 
