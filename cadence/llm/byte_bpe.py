@@ -31,8 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Split pattern that the rank files were trained with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries kept in each memo of a worker before it starts afresh.
-REMEMBERED = 300_000
+#: Entries that each memo of a worker takes before the oldest ones go.
+REMEMBERED = 100_000
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -41,15 +41,17 @@ def ranks_path(folder: str | None = None) -> str:
 
 
 class _Memo(dict):
-    """A dict that computes missing values and stays bounded."""
+    """A dict that computes missing values and holds at most twice ``REMEMBERED``; entries in use survive."""
 
     def __init__(self, compute):
         self.compute = compute
+        self.old = {}
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
+            self.old = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self[key] = self.old[key] if key in self.old else self.compute(key)
         return value
 
 
