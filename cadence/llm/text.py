@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of text handled in one vectorised step (a longer document is one step).
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 #: Bytes of text Spark sends to a Python worker at once.
 BATCH_BYTES = 8 << 20
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -113,7 +113,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
             out.append(np.cumprod(p, dtype=np.uint64))
         return out[0], out[1]
 
-    size = 1 << max(20, (n + 1).bit_length())
+    size = 1 << max(19, (n + 1).bit_length())
     if size > 1 << 22:
         return make(size)  # a very long document: not kept
     return per_worker(("powers", size), lambda: make(size))
