@@ -104,8 +104,9 @@ def track_copy_conflicts(df: DataFrame, columns=CONFLICT_COLUMNS) -> DataFrame:
     """Tracks whose listings disagree (NULL counting as a value) in any checked column."""
     cols = sorted(columns)
 
-    def distinct_with_null(c):
-        return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    def differs(c):
+        some_null = (F.count(F.lit(1)) > F.count(c)) & (F.count(c) > 0)
+        return F.coalesce(F.min(c) != F.max(c), F.lit(False)) | some_null
 
     agg = (
         df.where(F.col("track_id").isNotNull())
@@ -114,11 +115,11 @@ def track_copy_conflicts(df: DataFrame, columns=CONFLICT_COLUMNS) -> DataFrame:
             F.count(F.lit(1)).alias("listings"),
             F.min("popularity").alias("min_popularity"),
             F.max("popularity").alias("max_popularity"),
-            *[distinct_with_null(c).alias(f"_d_{c}") for c in cols],
+            *[differs(c).alias(f"_d_{c}") for c in cols],
         )
     )
     conflicting = F.array_compact(F.array(*[
-        F.when(F.col(f"_d_{c}") > 1, F.lit(c)) for c in cols
+        F.when(F.col(f"_d_{c}"), F.lit(c)) for c in cols
     ]))
     return (
         agg.select("track_id", "listings", conflicting.alias("conflicting_columns"),
@@ -221,14 +222,16 @@ def popularity_percentile_in_genre(df: DataFrame) -> DataFrame:
     )
 
 
-MAX_PROFILE_GROUPS = 100_000
+#: Genre profiles in one block of the pairwise comparison.
+PROFILE_BLOCK = 1000
 
 
 def genre_similarity_nearest(df: DataFrame, n: int = 3, features=UNIT_FEATURES) -> DataFrame:
     """For each genre, the ``n`` genres with the closest mean audio profile.
 
     Profiles are aggregated first (one row per genre), so the pairwise step
-    runs over the genre vocabulary, not over listings; its size is checked.
+    runs over the genre vocabulary, not over listings.  Each genre meets the
+    others block by block and keeps its nearest of every block.
     """
     complete = df.where(F.col("track_genre").isNotNull())
     for f in features:
@@ -236,12 +239,10 @@ def genre_similarity_nearest(df: DataFrame, n: int = 3, features=UNIT_FEATURES)
     profiles = complete.groupBy("track_genre").agg(
         F.array(*[F.avg(as_double(f)) for f in features]).alias("p")
     )
-    n_genres = profiles.count()
-    if n_genres > MAX_PROFILE_GROUPS:
-        raise ValueError(f"{n_genres} genres exceed the {MAX_PROFILE_GROUPS} profile limit")
-    everyone = profiles.agg(F.collect_list(F.struct(
-        F.col("track_genre").alias("g"), F.col("p").alias("p")
-    )).alias("all"))
+    blocks = -(-profiles.count() // PROFILE_BLOCK)
+    members = profiles.groupBy(F.pmod(F.xxhash64("track_genre"), F.lit(max(blocks, 1))).alias("block")).agg(
+        F.collect_list(F.struct(F.col("track_genre").alias("g"), F.col("p").alias("p"))).alias("all")
+    )
     dims = len(features)
 
     def dist(a, b):
@@ -250,8 +251,8 @@ def genre_similarity_nearest(df: DataFrame, n: int = 3, features=UNIT_FEATURES)
             total = total + (a[i] - b[i]) * (a[i] - b[i])
         return F.sqrt(total)
 
-    # A scalar subquery: the profile list is computed once and shipped with the plan.
-    scored = profiles.withColumn("all", everyone.scalar()).select(
+    spread = profiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))).cast("bigint"))
+    near = spread.join(members, "block").select(
         "track_genre",
         F.slice(
             F.array_sort(F.transform(
@@ -261,6 +262,9 @@ def genre_similarity_nearest(df: DataFrame, n: int = 3, features=UNIT_FEATURES)
             1, n,
         ).alias("nb"),
     )
+    scored = near.groupBy("track_genre").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("nb"))), 1, n).alias("nb")
+    )
     return scored.select("track_genre", F.posexplode("nb").alias("i", "x")).select(
         "track_genre",
         (F.col("i") + 1).cast("int").alias("rank"),

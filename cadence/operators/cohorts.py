@@ -6,7 +6,7 @@ by the genre vocabulary, not by the number of rows in a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.stats import as_double, classify_correlation, exact_sum, pearson, scaled_variance
@@ -17,6 +17,13 @@ VOCAL_HIGHER = "vocal_higher"
 EQUAL = "equal"
 
 
+
+def steadiest_first() -> tuple[Column, ...]:
+    """Order of steady artists: least spread, then highest mean, then name."""
+    return F.col("stddev_popularity").asc(), F.col("avg_popularity").desc(), F.col("artists").asc()
+
+
+
 def _artist_stats(df: DataFrame) -> DataFrame:
     return (
         df.where((F.col("popularity") > 0) & F.col("artists").isNotNull())
@@ -50,7 +57,7 @@ def consistent_artists(df: DataFrame, min_rows: int = 3, max_stddev: float = 2.0
             "artists", "avg_popularity", "stddev_popularity", "song_count", "genres",
             F.size("genres").alias("num_genres"),
         )
-        .orderBy(F.col("stddev_popularity").asc(), F.col("avg_popularity").desc(), F.col("artists").asc())
+        .orderBy(*steadiest_first())
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.components import splittable
 from cadence.functions.stats import as_double, exact_sum, scaled_variance
 
 DEFAULT_FEATURES = ("energy", "danceability", "valence")
@@ -30,7 +31,7 @@ def _hit_rows(df: DataFrame, min_score: int, max_group_mean: float) -> DataFrame
     # the candidate hits in a join.
     weak = _album_means(df).where(F.col("avg_album_popularity") < max_group_mean)
     hits = df.where((F.col("popularity") > min_score) & F.col("album_name").isNotNull())
-    return hits.join(weak, "album_name")
+    return hits.join(splittable(weak), "album_name")
 
 
 def breakthrough_tracks(df: DataFrame, min_score: int = 80, max_group_mean: float = 50) -> DataFrame:
@@ -73,7 +74,7 @@ def breakthrough_contrast(
     )
     hit_ids = hits.select("track_id").where(F.col("track_id").isNotNull()).distinct()
     peers = (
-        df.join(firsts.select("album_name").distinct(), "album_name", "left_semi")
+        df.join(splittable(firsts.select("album_name").distinct()), "album_name", "left_semi")
         .join(hit_ids, "track_id", "left_anti")
         .groupBy("album_name")
         .agg(*[F.avg(as_double(f)).alias(f"avg_album_{f}") for f in features])
@@ -151,7 +152,7 @@ def popularity_outliers_in_album(df: DataFrame, min_rows: int = 5, z_limit: floa
     far = dev * dev * (n - 1) >= F.lit(z_limit * z_limit).cast("decimal(38,10)") * n * F.col("_sv")
     z = (F.col("popularity") - F.col("album_mean")) / F.col("album_stddev")
     return (
-        rows.join(stats, "album_name")
+        rows.join(splittable(stats), "album_name")
         .where(far)
         .select(F.col("number").cast("bigint").alias("number"), "album_name", "popularity",
                 "album_mean", "album_stddev", z.alias("z"))

@@ -10,10 +10,13 @@ so a lost executor costs at most the iterations since the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.credits import distinct_names
+from cadence.operators.components import connected_groups, splittable
 from cadence.session import cut_lineage
 
 CHECKPOINT_EVERY = 4
@@ -48,56 +51,24 @@ def _directed(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(df: DataFrame, sep: str = ";", max_iterations: int = 1000) -> DataFrame:
-    """Each name with the smallest name of its connected group and the group's size.
-
-    Min-label propagation: every node takes the smallest label among itself
-    and its neighbours until no label changes.
-    """
-    links = cut_lineage(_directed(weighted_edges(df, sep)))
-    labels = cut_lineage(nodes(df, sep).select("artist", F.col("artist").alias("component")))
-    kept = []
-    for i in range(1, max_iterations + 1):
-        offered = (
-            links.join(labels.withColumnRenamed("artist", "src"), "src")
-            .groupBy(F.col("dst").alias("artist"))
-            .agg(F.min("component").alias("offer"))
-        )
-        updated = labels.join(offered, "artist", "left").select(
-            "artist",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("_moved"),
-        )
-        if i % CHECKPOINT_EVERY == 0:
-            updated = cut_lineage(updated)
-            for old in kept:
-                old.unpersist()
-            kept = []
-        else:
-            # Cached between checkpoints; a lost executor recomputes at most a few steps.
-            updated = updated.persist()
-            kept.append(updated)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
+def connected_components(df: DataFrame, sep: str = ";") -> DataFrame:
+    """Each name with the smallest name of its connected group and the group's size."""
+    roots = connected_groups(weighted_edges(df, sep)).withColumnRenamed("node", "artist")
+    labels = nodes(df, sep).join(roots, "artist", "left").select("artist", F.coalesce("root", "artist").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select("artist", "component", "component_size")
+    return labels.join(splittable(sizes), "component").select("artist", "component", "component_size")
 
 
 def pagerank(
     df: DataFrame,
     sep: str = ";",
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 500,
+    tolerance: float = 1e-10,
 ) -> DataFrame:
     """Weighted PageRank over names with at least one co-credit; scores sum to 1.
 
     Power iteration of s = (1 - d)/N + d * sum_u s(u) w(u, v) / W(u) from the
-    uniform vector until the largest change is below ``tolerance``.
+    uniform vector until no score changes by more than ``tolerance`` of itself.
     """
     e = weighted_edges(df, sep)
     both = e.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
@@ -112,7 +83,7 @@ def pagerank(
     base = (1.0 - damping) / n
     scores = cut_lineage(verts.withColumn("score", F.lit(1.0 / n)))
     prev = scores
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         contrib = (
             trans.join(scores.withColumnRenamed("artist", "src"), "src")
             .groupBy(F.col("dst").alias("artist"))
@@ -126,7 +97,7 @@ def pagerank(
             # Change over the last few steps bounds the distance to the fixed point.
             delta = (
                 scores.join(prev.withColumnRenamed("score", "_prev"), "artist")
-                .agg(F.max(F.abs(F.col("score") - F.col("_prev"))))
+                .agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("score")))
                 .first()[0]
             )
             prev = scores
@@ -135,7 +106,7 @@ def pagerank(
     return scores
 
 
-def hops_from_top_artist(df: DataFrame, sep: str = ";", max_hops: int = 100000) -> DataFrame:
+def hops_from_top_artist(df: DataFrame, sep: str = ";") -> DataFrame:
     """Least number of links from the most credited name to every name it reaches.
 
     The source is the name on the most rows (a row crediting it twice counts
@@ -154,7 +125,7 @@ def hops_from_top_artist(df: DataFrame, sep: str = ";", max_hops: int = 100000)
     visited = cut_lineage(spark.createDataFrame([(source, 0)], "artist string, hops int"))
     frontier = visited
     kept = []
-    for level in range(1, max_hops + 1):
+    for level in count(1):
         nxt = (
             frontier.join(links, frontier["artist"] == links["src"])
             .select(F.col("dst").alias("artist"))

@@ -94,7 +94,7 @@ def explicit_classifier(df: DataFrame) -> DataFrame:
     ])
     scored = pipe.fit(train).transform(test)
     auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="_label", metricName="areaUnderROC"
+        rawPredictionCol="rawPrediction", labelCol="_label", metricName="areaUnderROC", numBins=0
     ).evaluate(scored)
     return test.agg(
         F.count(F.lit(1)).alias("test_rows"),

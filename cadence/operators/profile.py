@@ -193,7 +193,10 @@ def profile_table(
     if text_like:
         freq = value_frequencies(df, text_like)
         is_bool = F.col("column").isin(boolean) if boolean else F.lit(False)
-        kept = freq.withColumn("_rank", _ranked(freq)).where(is_bool | (F.col("_rank") <= k))
+        kept = freq.withColumn("_rank", _ranked(freq)).where(
+            # The plain limit lets Spark drop rows before ranking; a boolean column has three values at most.
+            (F.col("_rank") <= max(k, 3)) & (is_bool | (F.col("_rank") <= k))
+        )
         listed = kept.groupBy("column").agg(
             # At most k rows per text column and 3 per boolean column reach this list.
             F.sort_array(F.collect_list(F.struct(

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.components import splittable
+
 US_PER_SECOND = 1_000_000
 US_PER_HOUR = 3600 * US_PER_SECOND
 US_PER_DAY = 24 * US_PER_HOUR
@@ -78,7 +80,9 @@ def _usable(snaps: DataFrame) -> DataFrame:
 
 def trending_tracks_daily(snaps: DataFrame, k: int = 10) -> DataFrame:
     """Each day, the ``k`` tracks whose daily top popularity rose most since the day before."""
-    daily = _usable(snaps).groupBy("track_id", utc_day("observed_at").alias("day")).agg(
+    # Redelivered copies cannot change a maximum, so they need no removal here.
+    seen = snaps.where(F.col("track_id").isNotNull() & F.col("popularity").isNotNull())
+    daily = seen.groupBy("track_id", utc_day("observed_at").alias("day")).agg(
         F.max("popularity").alias("popularity")
     )
     prev = daily.select(
@@ -293,7 +297,7 @@ def listing_popularity_drift(listings: DataFrame, snaps: DataFrame, window_days:
     latest = obs.groupBy("track_id").agg(F.max("observed_at").alias("_latest"))
     window_us = F.lit(window_days * US_PER_DAY)
     recent = (
-        obs.join(latest, "track_id")
+        obs.join(splittable(latest), "track_id")
         .where(F.unix_micros("observed_at") > F.unix_micros("_latest") - window_us)
         .groupBy("track_id")
         .agg(F.count(F.lit(1)).alias("recent_snapshots"), F.avg("popularity").alias("recent_avg_popularity"))

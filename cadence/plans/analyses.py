@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators import cohorts, collaborations, contrasts, profile, segments
 from cadence.schema import NUMERIC_COLUMNS
@@ -11,10 +12,11 @@ from cadence.sources.sinks import write_profiles, write_report
 from cadence.sources.tables import listings
 
 
-def _report(spark: SparkSession, job: str, result: DataFrame, single_file: bool = False) -> DataFrame:
-    """Write ``result`` as a JSON report into a new run folder and read it back."""
+def _report(spark: SparkSession, job: str, result: DataFrame, single_file: bool = False, order: tuple[Column, ...] = ()) -> DataFrame:
+    """Write ``result`` as a JSON report into a new run folder and read it back, in ``order`` however many files it has."""
     path = write_report(result, run_folder(spark, job), single_file=single_file)
-    return spark.read.schema(result.schema).json(path)
+    written = spark.read.schema(result.schema).json(path)
+    return written.orderBy(*order) if order else written
 
 
 # Collaborations -----------------------------------------------------------------
@@ -94,7 +96,7 @@ def explicit_split_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def explicit_effect_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit split, correlation and effect label per genre; JSON report."""
     result = segments.explicit_effect(listings(spark, data_dir))
-    return _report(spark, "explicit_effect_by_genre", result)
+    return _report(spark, "explicit_effect_by_genre", result, order=(F.col("track_genre").asc_nulls_first(),))
 
 
 def valence_by_popularity_bin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def feature_popularity_correlations(spark: SparkSession, data_dir: str) -> DataF
 def consistent_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits with stable popularity and their genres; JSON report."""
     result = cohorts.consistent_artists(listings(spark, data_dir))
-    return _report(spark, "consistent_artists", result)
+    return _report(spark, "consistent_artists", result, order=cohorts.steadiest_first())
 
 
 def consistency_specialization_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

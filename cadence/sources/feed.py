@@ -30,8 +30,8 @@ HEADER = ",".join(name for name, _ in LISTING_FIELDS)
 FEED_FIELDS = [(n, T.IntegerType() if n == "number" else t) for n, t in LISTING_FIELDS]
 N_FIELDS = len(FEED_FIELDS)
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_FLOAT_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_FLOAT_RE = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # One field under quote-toggling rules: characters other than comma and quote,
 # quoted segments, or an unterminated quote running to the end of the record.

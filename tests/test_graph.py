@@ -76,7 +76,7 @@ def test_pagerank(spark, case):
     got = {r["artist"]: r["score"] for r in graph.pagerank(listings(spark, d)).collect()}
     assert set(got) == set(nodes)
     for name, i in idx.items():
-        assert abs(got[name] - s[i]) <= 1e-9 * max(1.0, s[i]) + 1e-12
+        assert abs(got[name] - s[i]) <= 1e-8 * s[i]
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 

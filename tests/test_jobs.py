@@ -38,6 +38,26 @@ def test_suite_resumes(spark, data_root):
     assert os.path.getmtime(marker) == stamp  # finished outputs are not redone
 
 
+def test_suite_finishes_after_interrupted_write(spark, data_root):
+    tracks = listings(spark, os.path.join(data_root, "sf0.001"))
+    out = os.path.join(tempfile.mkdtemp(prefix="suite-"), "results")
+    os.makedirs(os.path.join(out, "consistent_artists"))  # left without its marker
+    rows = {r["output"]: r["path"] for r in suite.run_suite(spark, tracks, out).collect()}
+    assert len(rows) == 9 and rows["consistent_artists"].endswith("consistent_artists-retry1")
+
+
+def test_inputs_get_their_own_results(spark, data_root):
+    a, b = (suite.input_version(listings(spark, os.path.join(data_root, d))) for d in ("sf0.001", "sf0.01"))
+    assert a != b and a == suite.input_version(listings(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_empty_genre_survives_partitioning(spark, data_root):
+    one = listings(spark, os.path.join(data_root, "sf0.001")).limit(1)
+    path = os.path.join(tempfile.mkdtemp(prefix="by-genre-"), "table")
+    back = suite.write_by_genre(one.withColumn("track_genre", F.lit("")), path)
+    assert [r["track_genre"] for r in back.collect()] == [""]
+
+
 def test_merge_republish_is_stable(spark, sf001):
     a = CJ.catalog_merge_changes(spark, sf001)
     rows_a = a.collect()

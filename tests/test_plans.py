@@ -9,7 +9,7 @@ from cadence.sources.tables import snapshots as snapshot_table
 
 
 def _plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()  # run it, so adaptive plans are final
+    df.collect()  # run this very plan, so the adaptive one is final
     qe = df._jdf.queryExecution()
     return qe.executedPlan().toString()
 
