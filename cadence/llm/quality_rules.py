@@ -56,7 +56,7 @@ def _stats(texts: tx.Texts) -> np.ndarray:
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate([texts.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts, len(data))[1:]
     ends = ends - (data[ends - 1] == 10)  # the line break is no part of its line
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
     full = has_word[ends] > has_word[starts]
