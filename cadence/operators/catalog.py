@@ -251,7 +251,7 @@ def genre_similarity_nearest(df: DataFrame, n: int = 3, features=UNIT_FEATURES)
             total = total + (a[i] - b[i]) * (a[i] - b[i])
         return F.sqrt(total)
 
-    spread = profiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))).cast("bigint"))
+    spread = profiles.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(blocks, 1) - 1).cast("bigint"))))
     near = spread.join(members, "block").select(
         "track_genre",
         F.slice(
