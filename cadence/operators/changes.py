@@ -42,16 +42,10 @@ def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
         for c in VALUE_COLUMNS
     ])
     summary = resets.join(last_upd, "number", "full")
-    # Every listing in the feed has a reset or an update after it, so the
-    # changed keys are the feed's distinct numbers.
-    keys = ch.select("number").distinct()
-    base = listings.select(F.col("number").cast("bigint").alias("number"), *VALUE_COLUMNS)
-    # Listings without changes pass through untouched: the base table is only
-    # probed against the changed keys, never shuffled as a whole, when the feed
-    # is small enough for adaptive execution to broadcast those keys.
-    untouched = base.join(keys, "number", "left_anti")
-    touched = base.join(keys, "number", "left_semi").withColumn("_base", F.lit(True))
-    j = summary.join(touched, "number", "left")
+    # The table is read and shuffled once: a listing without changes meets no
+    # summary and keeps its values.
+    base = listings.select(F.col("number").cast("bigint").alias("number"), F.lit(True).alias("_base"), *VALUE_COLUMNS)
+    j = base.join(summary, "number", "full")
     reset_op = F.col("r.op")
     exists = (
         F.when(reset_op == DELETE, F.lit(False))
@@ -60,9 +54,9 @@ def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
     )
     out = [F.col("number")]
     for c in VALUE_COLUMNS:
-        start = F.when(reset_op == INSERT, F.col(f"r.{c}")).otherwise(touched[c])
+        start = F.when(reset_op == INSERT, F.col(f"r.{c}")).otherwise(F.col(c))
         out.append(F.coalesce(F.col(f"u_{c}.v"), start).alias(c))
-    return untouched.unionByName(j.where(exists).select(*out))
+    return j.where(exists).select(*out)
 
 
 def _states(listings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -121,13 +115,15 @@ def version_history(listings: DataFrame, changes: DataFrame) -> DataFrame:
     st = _states(listings, changes)
     order = [F.col("changed_at").asc_nulls_first(), F.col("change_id").asc_nulls_first()]
     w = Window.partitionBy("number").orderBy(*order)
+    newest_first = Window.partitionBy("number").orderBy(F.col("changed_at").desc_nulls_last(), F.col("change_id").desc_nulls_last())
     starts = F.col("changed") & F.col("exists")
     boundary = F.col("changed")  # starts a version, or ends one by deleting
     st = st.select(
         "*",
         F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_n"),
-        F.first(F.when(boundary, F.col("changed_at")), ignorenulls=True)
-        .over(w.rowsBetween(1, Window.unboundedFollowing)).alias("valid_to"),
+        # Read backwards, the next boundary is a running value.
+        F.last(F.when(boundary, F.col("changed_at")), ignorenulls=True)
+        .over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("valid_to"),
         F.max(F.col("op") == "base").over(Window.partitionBy("number")).alias("_has_base"),
     )
     touched_versions = st.where(starts).select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.credits import distinct_names
 from cadence.operators.components import splittable
 
 US_PER_SECOND = 1_000_000
@@ -199,10 +200,11 @@ def genre_daily_plays(snaps: DataFrame, listings: DataFrame) -> DataFrame:
 def popularity_asof_changes(changes: DataFrame, listings: DataFrame, snaps: DataFrame) -> DataFrame:
     """For each popularity update, the track's latest observation not after the change.
 
-    As-of join without a range join: same-day candidates come from an
-    equi-join on (track, day); earlier days come from per-(track, day) latest
-    rows carried forward by a window over days, whose size per track is
-    bounded by the observation span rather than by its snapshot volume.
+    Changes and observations of a track's hour form one row of events in time
+    order, along which the latest observation is carried.  Changes without one
+    in their hour take the latest of an earlier hour, carried in the same way
+    over one row per track and hour.  So no change is ever paired with all
+    observations of its track.
     """
     ids = listings.where(F.col("track_id").isNotNull()).select(
         F.col("number").cast("bigint").alias("number"), "track_id"
@@ -212,43 +214,76 @@ def popularity_asof_changes(changes: DataFrame, listings: DataFrame, snaps: Data
         .select("change_id", F.col("number").cast("bigint").alias("number"), "changed_at",
                 F.col("popularity").alias("new_popularity"))
         .join(ids, "number")
-        .withColumn("day", utc_day("changed_at"))
-    )
-    obs = dedup(snaps).where(F.col("track_id").isNotNull() & F.col("popularity").isNotNull()).select(
-        "track_id", "observed_at", "snapshot_id", "popularity", utc_day("observed_at").alias("day")
-    )
-    same_day = (
-        upd.select("change_id", "track_id", "day", "changed_at")
-        .join(obs, ["track_id", "day"])
-        .where(F.col("observed_at") <= F.col("changed_at"))
-        .groupBy("change_id")
-        .agg(F.max(F.struct("observed_at", "snapshot_id", "popularity")).alias("same"))
-    )
-    daily = obs.groupBy("track_id", "day").agg(
-        F.max(F.struct("observed_at", "snapshot_id", "popularity")).alias("latest")
-    )
-    # Change rows sort before the same day's latest row, so the carried value
-    # is always the latest row of a strictly earlier day.
-    events = daily.select(
-        "track_id", "day", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("change_id"), "latest"
-    ).unionByName(
-        upd.select(
-            "track_id", "day", F.lit(0).alias("_kind"), "change_id",
-            F.lit(None).cast(daily.schema["latest"].dataType).alias("latest"),
+    )
+    # Redelivered copies cannot change which observation is the latest.
+    obs = snaps.where(F.col("track_id").isNotNull() & F.col("popularity").isNotNull()).select(
+        "track_id", utc_hour_start("observed_at").alias("hour"),
+        F.struct("observed_at", "snapshot_id", "popularity").alias("seen"),
+    )
+    updates = upd.select(
+        "track_id", utc_hour_start("changed_at").alias("hour"),
+        F.struct("change_id", "number", "changed_at", "new_popularity").alias("change"),
+    )
+    in_time = Window.partitionBy("track_id", "hour").orderBy(
+        F.coalesce("change.changed_at", "seen.observed_at"), F.col("change").isNotNull(), "seen.snapshot_id"
+    )
+    within_hour = (
+        obs.unionByName(updates, allowMissingColumns=True)
+        .withColumn("seen", F.last("seen", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("change").isNotNull())
+    )
+    hourly = obs.groupBy("track_id", "hour").agg(F.max("seen").alias("latest"))
+    # Changes sort before their hour's latest observation, so only earlier hours reach them.
+    by_hour = Window.partitionBy("track_id").orderBy("hour", F.col("change").isNull())
+    earlier = F.last("latest", ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        within_hour.unionByName(hourly, allowMissingColumns=True)
+        .withColumn("found", F.coalesce("seen", earlier))
+        .where(F.col("change").isNotNull())
+        .select(
+            "change.change_id", "change.number", "track_id", "change.changed_at", "change.new_popularity",
+            F.col("found.popularity").alias("snapshot_popularity"),
+            F.col("found.observed_at").alias("snapshot_observed_at"),
         )
     )
-    w = Window.partitionBy("track_id").orderBy("day", "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = events.select(
-        "change_id", "_kind", F.last("latest", ignorenulls=True).over(w).alias("earlier"),
-    ).where(F.col("_kind") == 0).drop("_kind")
-    best = upd.join(same_day, "change_id", "left").join(earlier, "change_id", "left").select(
-        "change_id", "number", "track_id", "changed_at", "new_popularity",
-        F.coalesce("same", "earlier").alias("s"),
+
+
+def artist_market_reach(listings: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Per artist: mean catalog popularity, and the markets where their tracks are observed, with snapshot counts."""
+    credits = listings.select(F.explode(distinct_names("artists")).alias("artist"), "track_id", "popularity")
+    # A track has one row per market from here on, however often it is observed.
+    seen = dedup(snaps).groupBy("track_id", "market").agg(F.count(F.lit(1)).alias("snapshots"))
+    reach = (
+        credits.select("artist", "track_id").distinct()
+        .join(seen, "track_id")
+        .groupBy("artist", "market").agg(F.sum("snapshots").alias("snapshots"))
+        .groupBy("artist").agg(
+            F.count(F.lit(1)).alias("market_count"),
+            F.sum("snapshots").alias("snapshots"),
+            F.array_sort(F.collect_list(F.struct("market", "snapshots"))).alias("markets"),
+        )
     )
-    return best.select(
-        "change_id", "number", "track_id", "changed_at", "new_popularity",
-        F.col("s.popularity").alias("snapshot_popularity"),
-        F.col("s.observed_at").alias("snapshot_observed_at"),
+    averages = credits.groupBy("artist").agg(F.avg("popularity").alias("avg_popularity"))
+    return averages.join(reach, "artist", "left").select(
+        "artist", "avg_popularity",
+        F.coalesce("market_count", F.lit(0)).alias("market_count"),
+        F.coalesce("snapshots", F.lit(0)).alias("snapshots"),
+        F.coalesce("markets", F.array().cast(reach.schema["markets"].dataType)).alias("markets"),
+    )
+
+
+def genre_stream_vs_catalog_daily(snaps: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per (UTC day, genre): mean observed popularity against the genre's catalog mean."""
+    daily = _usable(snaps).groupBy("track_id", utc_day("observed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("popularity").alias("total")
+    )
+    observed = daily.join(track_genres(listings), "track_id").groupBy("day", "track_genre").agg(
+        F.sum("n").alias("snapshots"), (F.sum("total") / F.sum("n")).alias("avg_observed_popularity")
+    )
+    catalog = listings.groupBy("track_genre").agg(F.avg("popularity").alias("avg_catalog_popularity"))
+    return observed.join(catalog, "track_genre").select(
+        "day", "track_genre", "snapshots", "avg_observed_popularity", "avg_catalog_popularity",
+        (F.col("avg_observed_popularity") - F.col("avg_catalog_popularity")).alias("popularity_diff"),
     )
 
 
@@ -499,3 +534,34 @@ SELECT t.number::BIGINT AS number, t.track_id, CASE WHEN l.at IS NOT NULL THEN l
        t.popularity AS previous_popularity, l.at AS popularity_observed_at
 FROM track_listings t LEFT JOIN l ON t.track_id = l.track_id
 """
+
+ARTIST_MARKET_REACH_SQL = f"""
+WITH credits AS (
+  SELECT DISTINCT number, unnest(string_split(artists, ';')) AS artist, track_id, popularity FROM track_listings
+), reach AS (
+  SELECT artist, market, count(*) AS n
+  FROM (SELECT DISTINCT artist, track_id FROM credits) JOIN {_DEDUP} USING (track_id) GROUP BY artist, market
+), markets AS (
+  SELECT artist, count(*) AS market_count, sum(n) AS snapshots,
+         list({{'market': market, 'snapshots': n}} ORDER BY market) AS markets
+  FROM reach GROUP BY artist
+)
+SELECT artist, avg_popularity, coalesce(market_count, 0)::BIGINT AS market_count,
+       coalesce(snapshots, 0)::BIGINT AS snapshots, coalesce(markets, []) AS markets
+FROM (SELECT artist, avg(popularity) AS avg_popularity FROM credits WHERE artist <> '' GROUP BY artist)
+LEFT JOIN markets USING (artist)
+"""
+
+GENRE_STREAM_VS_CATALOG_DAILY_SQL = f"""
+WITH observed AS (
+  SELECT make_date({_DAY}::INT) AS day, track_genre, count(*) AS snapshots, avg(popularity) AS avg_observed_popularity
+  FROM {_DEDUP}
+  JOIN (SELECT DISTINCT track_id, track_genre FROM track_listings WHERE track_genre IS NOT NULL) USING (track_id)
+  WHERE popularity IS NOT NULL GROUP BY ALL
+), catalog AS (
+  SELECT track_genre, avg(popularity) AS avg_catalog_popularity FROM track_listings GROUP BY track_genre
+)
+SELECT day, track_genre, snapshots, avg_observed_popularity, avg_catalog_popularity,
+       avg_observed_popularity - avg_catalog_popularity AS popularity_diff
+FROM observed JOIN catalog USING (track_genre)
+"""

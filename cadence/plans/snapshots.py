@@ -58,5 +58,13 @@ def rolling_7day_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rolling_7day_plays(snapshots(spark, data_dir))
 
 
+def artist_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.artist_market_reach(listings(spark, data_dir), snapshots(spark, data_dir))
+
+
+def genre_stream_vs_catalog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.genre_stream_vs_catalog_daily(snapshots(spark, data_dir), listings(spark, data_dir))
+
+
 def genre_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.genre_daily_plays(snapshots(spark, data_dir), listings(spark, data_dir))

@@ -69,14 +69,20 @@ def _table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def ingest_snapshots(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Append the snapshot stream to ``table`` once per snapshot id, across batches and restarts.
 
     The table is partitioned by micro-batch and observation day.  A batch is
     de-duplicated within itself, then anti-joined on (day, id) against rows of
     earlier batches; copies share their observation time, so only the days
-    present in the batch are read from the table.
+    present in the batch are read from the table.  ``then`` gets each batch's
+    stored rows and its id.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -89,8 +95,10 @@ def ingest_snapshots(
                 .select("observed_day", "snapshot_id")
             )
             rows = rows.join(seen, ["observed_day", "snapshot_id"], "left_anti")
-        # One file per observation day and batch instead of one per task and day.
-        write_batch(rows.repartition("observed_day"), table, batch_id, ["observed_day"])
+        # Few files per observation day and batch; a day too large for one task is split.
+        write_batch(rows.hint("rebalance", "observed_day"), table, batch_id, ["observed_day"])
+        if then and _table_exists(spark, f"{table}/batch_id={batch_id}"):
+            then(spark.read.parquet(table).where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
 
     run_to_end(snapshot_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
     return read_ingested(spark, table)
@@ -185,20 +193,23 @@ def genre_daily_plays(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Daily snapshots and plays per genre: the stream joined to the catalog's (track, genre) pairs."""
-    stream = (
-        snapshot_stream(spark, source, max_files_per_trigger)
-        .where(F.col("track_id").isNotNull())
-        .withWatermark("observed_at", "15 days")
-        .dropDuplicatesWithinWatermark(["snapshot_id"])
-    )
-    agg = (
-        stream.join(track_genres, "track_id")
-        .groupBy(utc_day("observed_at").alias("day"), "track_genre")
-        .agg(F.count(F.lit(1)).alias("snapshots"), F.sum("play_count").alias("total_plays"))
+    """Daily snapshots and plays per genre: the stream joined to the catalog's (track, genre) pairs.
+
+    Each batch adds its totals over snapshots not stored before, however late
+    they arrive; the result sums them over the batches.
+    """
+
+    def add_totals(rows: DataFrame, batch_id: int) -> None:
+        totals = rows.join(track_genres, "track_id").groupBy(F.col("observed_day").alias("day"), "track_genre")
+        write_batch(
+            totals.agg(F.count(F.lit(1)).alias("snapshots"), F.sum("play_count").alias("total_plays")), table, batch_id
+        )
+
+    ingest_snapshots(spark, source, f"{table}_snapshots", checkpoint, max_files_per_trigger, add_totals)
+    added = spark.read.schema("day date, track_genre string, snapshots bigint, total_plays bigint").parquet(table)
+    return added.groupBy("day", "track_genre").agg(
+        F.sum("snapshots").alias("snapshots"), F.sum("total_plays").alias("total_plays")
     )
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_upsert_log(spark, table)), checkpoint)
-    return latest_by_key(spark, table, ["day", "track_genre"])
 
 
 LATEST_POPULARITY_PER_TRACK_MARKET_SQL = """

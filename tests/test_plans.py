@@ -65,14 +65,12 @@ def test_frequency_profile_scans_twice_at_most(spark, sf001):
     assert _scans(plan) <= 2
 
 
-def test_merge_probes_base_with_semi_and_anti_joins(spark, sf001):
+def test_merge_reads_the_table_once(spark, sf001):
     from cadence.operators import changes as CH
     from cadence.sources.tables import changes as change_table
 
     plan = _final(_plan(CH.merge_changes(listings(spark, sf001), change_table(spark, sf001))))
-    assert "LeftAnti" in plan and "LeftSemi" in plan
-    # The only full outer join combines the two feed-sized summaries.
-    assert plan.count("FullOuter") == 1
+    assert plan.count("track_listings.parquet") == 1
 
 
 def test_asof_lookup_is_equi_join_and_window(spark, sf001):
@@ -82,3 +80,10 @@ def test_asof_lookup_is_equi_join_and_window(spark, sf001):
     plan = _plan(df)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "Window" in plan
+
+
+def test_asof_lookup_never_pairs_changes_with_observations(spark, sf001):
+    from cadence.sources.tables import changes as change_table
+
+    df = snapshots.popularity_asof_changes(change_table(spark, sf001), listings(spark, sf001), snapshot_table(spark, sf001))
+    assert _final(_plan(df)).count("Join") == 1  # of changes and listings

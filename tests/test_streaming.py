@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
@@ -103,3 +104,15 @@ def test_genre_daily_plays_matches_sql(spark, sf001):
     _add(src, paths, len(paths))
     got = SS.genre_daily_plays(spark, src, genres, f"{out}/log", f"{out}/ckpt", max_files_per_trigger=1)
     assert_same_rows(got.collect(), duckdb_rows(sf001, S.GENRE_DAILY_PLAYS_SQL))
+
+
+def test_genre_daily_plays_counts_very_late_rows_once(spark):
+    """Rows made up for the test: one arrives a month after newer ones, and again as a copy."""
+    out = tempfile.mkdtemp(prefix="late-")
+    columns = "snapshot_id bigint, track_id string, market string, observed_at timestamp, ingested_at timestamp, popularity int, play_count bigint"
+    row = lambda i, day: (i, "t", "SE", datetime(2026, *day), datetime(2026, 5, 2), 10, 5)
+    genres = spark.createDataFrame([("t", "folk")], "track_id string, track_genre string")
+    for rows in ([row(1, (5, 1))], [row(2, (4, 1))], [row(2, (4, 1)), row(1, (5, 1))]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{out}/source")
+        got = SS.genre_daily_plays(spark, f"{out}/source", genres, f"{out}/log", f"{out}/ckpt")
+    assert sorted((str(r["day"]), r["snapshots"], r["total_plays"]) for r in got.collect()) == [("2026-04-01", 1, 5), ("2026-05-01", 1, 5)]
