@@ -3,10 +3,10 @@
 A piece of text is cut into tokens without replaying merges.  An Aho-Corasick
 automaton over the vocabulary (bytes read as Latin-1 characters) gives the row
 of longest tokens.  Where two neighbours in it are incompatible, the encoder
-takes the next shorter token instead and steps back when none is left.  Two adjacent tokens are compatible if merging their joined bytes yields
-exactly those two; a row of pairwise compatible tokens is the one that the
-merges would produce.  Compatibility and encoded pieces are remembered, within
-bounds.
+takes the next shorter token instead and steps back when none is left.  Two
+adjacent tokens are compatible if merging their joined bytes yields exactly
+those two; a row of pairwise compatible tokens is the one that the merges would
+produce.  Compatibility and encoded pieces are remembered, within bounds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import ahocorasick
@@ -55,16 +55,26 @@ class _Memo(dict):
         return value
 
 
+def read_tokens(ranks: bytes) -> dict[int, bytes]:
+    """The bytes of each token in a rank file (a base64 token and its rank on each line)."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, filter(None, ranks.splitlines()))}
+
+
+def join_tokens(tokens: dict[int, bytes], ids: np.ndarray) -> bytes:
+    """The bytes that a row of tokens stands for."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 class ByteBpe:
-    """Encoder and decoder for one rank file (a base64 token and its rank on each line)."""
+    """Encoder for the content of one rank file."""
 
     def __init__(self, ranks: bytes):
-        pairs = [line.split() for line in ranks.splitlines() if line]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = read_tokens(ranks)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
+        self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
+            self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.find = regex.compile(PATTERN).findall
         self.edges = _Memo(self._token_edges)
@@ -116,28 +126,30 @@ class ByteBpe:
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Tokens of one match of the split pattern."""
         data = piece.encode()
-        if data in self.ranks:
-            return (self.ranks[data],)
-        chars, compatible = data.decode("latin-1"), self.compatible
-        longest = [token for _, (_, token) in self.automaton.iter_long(chars)]
-        if all([compatible[pair] for pair in zip(longest, longest[1:])]):
-            return tuple(longest)
+        whole = self.ranks.get(data)
+        if whole is not None:
+            return (whole,)
+        chars = piece if len(piece) == len(data) else data.decode("latin-1")
+        compatible, sizes, longest = self.compatible, self.sizes, self.automaton.iter_long
+        row = [token for _, token in longest(chars)]
         tokens: list[int] = []
         dead = set()  # bytes from which no compatible row leads to the end
-        at, token = 0, longest[0]
+        at, token, k = 0, row[0], 0  # k: place of the token in the row of longest ones, -1 if it is a shorter one
         while True:
-            end = at + len(self.tokens[token])
+            end = at + sizes[token]
             if end not in dead and (not tokens or compatible[tokens[-1], token]):
                 tokens.append(token)
                 if end == len(data):
                     return tuple(tokens)
-                at = end
-                token = next(self.automaton.iter_long(chars, at))[1][1]
+                at, k = end, k + 1
+                if not k:
+                    row = [token for _, token in longest(chars, at)]
+                token = row[k]
                 continue
-            token = self.shorter[token]
+            token, k = self.shorter[token], -1
             while token is None:
                 dead.add(at)
-                at -= len(self.tokens[tokens[-1]])
+                at -= sizes[tokens[-1]]
                 token = self.shorter[tokens.pop()]
 
     def _encode_part(self, part: str) -> tuple[int, ...] | None:
@@ -166,17 +178,15 @@ class ByteBpe:
             parts = chain([self.pieces[piece] for piece in self.find(head)], parts)
         return np.fromiter(chain.from_iterable(parts), np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that a row of tokens stands for."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
+def _from_file(path: str, make: Callable[[bytes], object]) -> object:
+    """What ``make`` builds from a file's content, once in each worker."""
 
-def _codec(path: str) -> ByteBpe:
-    def load() -> ByteBpe:
+    def load() -> object:
         with open(path, "rb") as file:
-            return ByteBpe(file.read())
+            return make(file.read())
 
-    return tx.per_worker(("byte bpe", path), load)
+    return tx.per_worker((make.__name__, path), load)
 
 
 def encode(docs: DataFrame, ranks: str | None = None, text: str = "text") -> DataFrame:
@@ -190,7 +200,7 @@ def encode(docs: DataFrame, ranks: str | None = None, text: str = "text") -> Dat
 
     @F.arrow_udf("array<int>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(path)
+        codec = _from_file(path, ByteBpe)
         for column in columns:
             ids = [codec.encode(value) if value else np.zeros(0, np.int32) for value in column.to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
@@ -206,8 +216,8 @@ def decode(docs: DataFrame, ranks: str | None = None, ids: str = "ids") -> DataF
 
     @F.arrow_udf("binary")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(path)
+        tokens = _from_file(path, read_tokens)
         for column in columns:
-            yield pa.array([codec.decode(value.values.to_numpy()) if value.is_valid else b"" for value in column], pa.binary())
+            yield pa.array([join_tokens(tokens, value.values.to_numpy()) if value.is_valid else b"" for value in column], pa.binary())
 
     return docs.withColumn("decoded", decoded(F.col(ids)))
