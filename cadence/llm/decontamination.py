@@ -1,10 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds, then word alignment.
+"""Benchmark decontamination: n-gram seeds, then word alignment.
 
-Every three-word n-gram of a test item is counted over the whole corpus, and
-the rarer half of each item's n-grams become its seeds.  Wherever a document
-holds a seed, the item is aligned with the surrounding passage by
-Smith-Waterman over words, so copies with replaced, added or missing words are
-scored as well as exact ones.
+Every three-word n-gram of a test item is a seed, however common it is: in an
+edited copy any of them may be the only one left.  Wherever a document holds a
+seed, the item is aligned with the surrounding passage by Smith-Waterman over
+words, so copies with replaced, added or missing words are scored as well as
+exact ones.
 
 Test items are sent to the executors in blocks of bounded size; any number of
 blocks is applied in one pass over the documents.
@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEED_WORDS = 3
 ITEMS_PER_BLOCK = 20_000
+#: Places of items in texts that are looked at together (a phrase may lie in many items).
+PLACES = 1 << 18
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -63,31 +65,6 @@ def _hits(keys: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return maybe[seeds[at] == keys[maybe]]
 
 
-def rare_seeds(docs: DataFrame, items: Items, text: str) -> Items:
-    """Keep the rarer half of each item's n-grams, counted over all documents."""
-    known = np.unique(items.seeds)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for texts in tx.steps(batch.column(0)):
-                keys, _ = tx.windows(tx.words(texts, lower=True), SEED_WORDS)
-                seen += np.bincount(np.searchsorted(shared.value, keys[_hits(keys, shared.value)]), minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pa.record_batch({"seed": at, "n": seen[at]})
-
-    times = np.zeros(len(known), np.int64)
-    for r in docs.select(text).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        times[r["seed"]] = r["n"]
-    often = times[np.searchsorted(known, items.seeds)]
-    order = np.lexsort((items.seed_at, often, items.seed_item))
-    first = np.searchsorted(items.seed_item[order], items.seed_item[order])
-    size = np.bincount(items.seed_item)[items.seed_item[order]] if len(order) else order
-    kept = np.sort(order[np.arange(len(order)) - first < (size + 1) // 2])
-    return items._replace(seeds=items.seeds[kept], seed_item=items.seed_item[kept], seed_at=items.seed_at[kept])
-
-
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Best Smith-Waterman score of each row of word keys ``items`` within the same row of ``passages``; 0 pads both."""
     steps = np.arange(passages.shape[1] + 1, dtype=np.int32) * -GAP
@@ -115,12 +92,25 @@ def _matches(texts: tx.Texts, items: Items, least: float) -> tuple[np.ndarray, n
     keys, at = tx.windows(w, SEED_WORDS)
     hit = _hits(keys, items.seeds)
     low, high = np.searchsorted(items.seeds, keys[hit]), np.searchsorted(items.seeds, keys[hit], "right")
+    part = np.cumsum(high - low) // PLACES
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    found = [_aligned(w, items, *some, least) for some in zip(*(np.split(x, cuts) for x in (at[hit], low, high)), strict=True)]
+    row, item, score = (np.concatenate(x) for x in zip(*found, strict=True))
+    best = np.lexsort((-score, item, row))
+    row, item, score = row[best], item[best], score[best]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
+    return row[new], item[new], score[new]
+
+
+def _aligned(w: tx.Words, items: Items, at: np.ndarray, low: np.ndarray, high: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, item, score) of good alignments around the words ``at``, which begin the seeds from ``low`` to ``high``."""
     times = high - low  # one seed may lie in several items
     pick = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     item = items.seed_item[pick]
     length = (items.starts[item + 1] - items.starts[item]).astype(np.int64)
-    first = np.repeat(at[hit], times) - items.seed_at[pick]  # where the item would begin
-    row = w.row[np.repeat(at[hit], times)]
+    first = np.repeat(at, times) - items.seed_at[pick]  # where the item would begin
+    row = w.row[np.repeat(at, times)]
     text_start, text_end = np.searchsorted(w.row, row), np.searchsorted(w.row, row, "right")
     spot = (first - text_start) // length
     _, one = np.unique(np.stack([row, item, spot], axis=1), axis=0, return_index=True)
@@ -133,11 +123,7 @@ def _matches(texts: tx.Texts, items: Items, least: float) -> tuple[np.ndarray, n
         some = order[k : k + 256]
         aligned = align(_pad(items.keys, items.starts[item[some]], items.starts[item[some] + 1]), _pad(w.key, start[some], end[some]))
         score[some] = aligned / (MATCH * length[some])
-    good = np.flatnonzero(score >= least)
-    good = good[np.lexsort((-score[good], item[good], row[good]))]
-    new = np.ones(len(good), bool)
-    new[1:] = (row[good[1:]] != row[good[:-1]]) | (item[good[1:]] != item[good[:-1]])
-    good = good[new]
+    good = score >= least
     return row[good], item[good], score[good]
 
 
@@ -147,6 +133,7 @@ def find_benchmark_passages(
     """Add ``leaks``: (item_id, score) of each test item that a document contains, exactly or edited.
 
     The score is the best alignment's share of the score of an exact copy.
+    An edited copy is found if three of its words in a row are unchanged.
     NULL texts hold nothing; items of under three words are not searched, as
     such phrases occur by chance.  Repeated items each count.  An existing
     ``leaks`` column is replaced.
@@ -159,7 +146,7 @@ def find_benchmark_passages(
     for k in range(blocks):
         rows = listed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         if rows:
-            items = rare_seeds(docs, index_items([r["text"] for r in rows]), text)
+            items = index_items([r["text"] for r in rows])
             found = F.concat(found, _search(docs, items, [r["item_id"] for r in rows], least, kind)(F.col(text)))
     return docs.withColumn("leaks", found)
 

@@ -144,6 +144,14 @@ def test_decontamination(spark, docs):
     assert decontamination.find_benchmark_passages(table, items.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_decontamination_finds_copies_with_most_ngrams_broken(spark):
+    words = ENGLISH.split()[:18]
+    edited = " ".join(f"other{i}" if i % 6 == 2 else word for i, word in enumerate(words))  # one word in six replaced
+    table = spark.createDataFrame([(0, f"Before it. {edited} And after."), *[(i, " ".join(words)) for i in range(1, 4)]], "doc_id int, text string")
+    found = decontamination.find_benchmark_passages(table, spark.createDataFrame([(1, " ".join(words))], "item_id int, text string"))
+    assert {r["doc_id"]: [x["score"] for x in r["leaks"]] for r in found.collect()} == {0: [0.75], 1: [1.0], 2: [1.0], 3: [1.0]}
+
+
 def test_byte_bpe(docs):
     with open(byte_bpe.ranks_path(), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
