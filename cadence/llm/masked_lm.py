@@ -6,9 +6,11 @@ the others share classes.  Within its class a word has its share of the
 corpus's counts.  A document's score is the sum of the log probabilities of all
 its words.
 
-Word counts cover the whole corpus.  Training is spread over the data: each
-task trains a copy of the network in numpy on a fixed share of its own windows,
-and the copies' parameters are averaged after every round.
+Word counts cover the whole corpus.  Those of the most frequent words are sent
+to every task; the full table stays in Spark and is joined with the rarer words
+of the texts.  Training is spread over the data: each task trains a copy of the
+network in numpy on a share of its own windows, and the copies' parameters are
+averaged after every round.
 """
 
 from __future__ import annotations
@@ -24,20 +26,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm import text as tx
+from cadence.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Classes of frequent words, and classes shared by the others.
 FREQUENT, SHARED = 191, 64
 CLASSES = 1 + FREQUENT + SHARED  # class 0 stands beyond a text's ends
-#: Words whose own counts are kept; rarer ones split what is left of their class evenly.
+#: Words whose counts every task holds; those of rarer ones are joined.
 VOCABULARY = 1 << 16
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 32
 
 
 class MaskedModel(NamedTuple):
-    """Known words (sorted keys) with class and log share of it, log share of an unknown word per class, and the network.
+    """Frequent words (sorted keys) with class and log share of it, log total count per class, the network, and all words' counts.
 
     The network's rows: inputs by position and class, then output weights by
     class, each followed by that class's output bias.
@@ -46,23 +49,24 @@ class MaskedModel(NamedTuple):
     keys: np.ndarray
     classes: np.ndarray
     log_share: np.ndarray
-    log_unknown: np.ndarray
+    log_size: np.ndarray
     rows: np.ndarray
+    counts: DataFrame | None = None  # stays with the driver
 
 
 def _shared_class(keys: np.ndarray) -> np.ndarray:
     return 1 + FREQUENT + (keys % np.uint64(SHARED)).astype(np.int64)
 
 
-def _classes(model: MaskedModel, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word and its log share of the class."""
-    own = _shared_class(keys)
-    share = model.log_unknown[own]
+def _classes(model: MaskedModel, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class of each word, its log share of the class, and whether it is rare: then the share lacks the word's log count."""
+    own, rare = _shared_class(keys), np.ones(len(keys), bool)
+    share = -model.log_size[own]
     if len(model.keys):
         at = np.minimum(np.searchsorted(model.keys, keys), len(model.keys) - 1)
-        known = model.keys[at] == keys
-        own, share = np.where(known, model.classes[at], own), np.where(known, model.log_share[at], share)
-    return own, share
+        rare = model.keys[at] != keys
+        own, share = np.where(rare, own, model.classes[at]), np.where(rare, share, model.log_share[at])
+    return own, share, rare
 
 
 def _context(classes: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -74,32 +78,45 @@ def _context(classes: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray
 
 
 def _hidden(rows: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(rows[k * CLASSES + context[:, k], :HIDDEN] for k in range(len(AROUND))))
+    total = rows.take(context[:, 0], axis=0)
+    for k in range(1, len(AROUND)):
+        total += rows.take(k * CLASSES + context[:, k], axis=0)
+    return np.tanh(total[:, :HIDDEN])
 
 
-def _log_softmax(rows: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+def _logits(rows: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """Logits of all classes, shifted where their exponentials could overflow."""
     out = rows[len(AROUND) * CLASSES :]
-    logits = hidden @ out[:, :HIDDEN].T + out[:, HIDDEN]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    logits = hidden @ out[:, :HIDDEN].T
+    logits += out[:, HIDDEN]
+    if np.abs(out).sum(axis=1).max() > 80:  # hidden values lie between -1 and 1
+        logits -= logits.max(axis=1, keepdims=True)
+    return logits
+
+
+def _log_p(rows: np.ndarray, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log probability of each target class in its context."""
+    logits = _logits(rows, _hidden(rows, context))
+    own = logits[np.arange(len(target)), target]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 def _train_step(rows: np.ndarray, memory: np.ndarray, context: np.ndarray, target: np.ndarray, rate: float) -> None:
     """One Adagrad step on a batch of windows, in place."""
     hidden = _hidden(rows, context)
-    error = np.exp(_log_softmax(rows, hidden))
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
+    error = _logits(rows, hidden)
+    np.exp(error, out=error)
+    error *= 1 / (len(target) * error.sum(axis=1, keepdims=True))
+    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
     top = len(AROUND) * CLASSES
-    grad = np.zeros_like(rows)
+    grad = np.empty_like(rows)
     grad[top:, :HIDDEN], grad[top:, HIDDEN] = error.T @ hidden, error.sum(axis=0)
     back = (error @ rows[top:, :HIDDEN]) * (1 - hidden**2)
-    for k in range(len(AROUND)):
-        seen = np.zeros((len(target), CLASSES), np.float32)
-        seen[np.arange(len(target)), context[:, k]] = 1
-        grad[k * CLASSES : (k + 1) * CLASSES, :HIDDEN] = seen.T @ back
+    cell = (context + np.arange(len(AROUND)) * CLASSES)[:, :, None] * HIDDEN + np.arange(HIDDEN)
+    each = np.broadcast_to(back[:, None], cell.shape)
+    grad[:top, :HIDDEN], grad[:top, HIDDEN] = np.bincount(cell.ravel(), each.ravel(), top * HIDDEN).reshape(top, HIDDEN), 0
     memory += grad**2
-    rows -= rate * grad / np.sqrt(memory + 1e-8)
+    rows -= rate * grad / np.sqrt(memory + np.float32(1e-8))
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -116,23 +133,19 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _vocabulary(docs: DataFrame, text: str) -> MaskedModel:
     """Classes and shares of words, from their counts over all texts."""
-    counts = count_words(docs, text).persist()
+    counts = cut_lineage(count_words(docs, text))
     top = counts.orderBy(F.col("n").desc(), "key").limit(VOCABULARY).toPandas()
     group = F.pmod("key", F.lit(SHARED))  # SHARED divides 2**64, so the sign does not matter
-    rest = counts.groupBy(group.alias("g")).agg(F.sum("n").alias("n"), F.count("n").alias("words")).toPandas()
-    counts.unpersist()
+    groups = counts.groupBy(group.alias("g")).agg(F.sum("n").alias("n")).toPandas()
     keys, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(float)
     own = np.where(np.arange(len(keys)) < FREQUENT, 1 + np.arange(len(keys)), _shared_class(keys))
-    total, words = np.zeros(CLASSES), np.zeros(CLASSES)
-    total[1 + FREQUENT + rest["g"].to_numpy(int)], words[1 + FREQUENT + rest["g"].to_numpy(int)] = rest["n"], rest["words"]
-    shared = _shared_class(keys)
-    left = total - np.bincount(shared, n, CLASSES) + 1  # one more, so that words never seen have a share
-    unseen = words - np.bincount(shared, minlength=CLASSES) + 1
-    size = np.bincount(own, n, CLASSES) + np.where(np.arange(CLASSES) > FREQUENT, left, 0)
+    size = np.ones(CLASSES)  # one more in shared classes, so that words never seen have a share
+    size[1 + FREQUENT + groups["g"].to_numpy(int)] += groups["n"]
+    size -= np.bincount(_shared_class(keys[:FREQUENT]), n[:FREQUENT], CLASSES)
+    size[own[:FREQUENT]] = n[:FREQUENT]
     order = np.argsort(keys)
     start = np.random.default_rng(1).normal(0, 0.1, ((len(AROUND) + 1) * CLASSES, HIDDEN + 1)).astype(np.float32)
-    log_unknown = np.log(left / unseen / np.maximum(size, 1))
-    return MaskedModel(keys[order], own[order], np.log(n / size[own])[order], log_unknown, start)
+    return MaskedModel(keys[order], own[order], np.log(n / size[own])[order], np.log(size), start, counts)
 
 
 def fit_masked(docs: DataFrame, text: str = "text", rounds: int = 2, every: int = 16, batch: int = 512, rate: float = 0.1) -> MaskedModel:
@@ -144,7 +157,7 @@ def fit_masked(docs: DataFrame, text: str = "text", rounds: int = 2, every: int
     schema = "row bigint, weight double, " + ", ".join(f"{c} double" for c in names)
 
     def trainer(model: MaskedModel, turn: int):
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(model)[:-1])
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = MaskedModel(*shared.value)
@@ -152,7 +165,7 @@ def fit_masked(docs: DataFrame, text: str = "text", rounds: int = 2, every: int
             for data in batches:
                 for texts in tx.steps(data.column(0)):
                     w = tx.words(texts, lower=True)
-                    classes, _ = _classes(own, w.key)
+                    classes, _, _ = _classes(own, w.key)
                     picked = np.random.default_rng(len(classes)).permutation(np.arange(turn % every, len(classes), every))
                     for k in range(0, len(picked), batch):
                         at = picked[k : k + batch]
@@ -178,22 +191,39 @@ def score_masked(docs: DataFrame, model: MaskedModel, text: str = "text") -> Dat
     are replaced.
     """
     tx.bounded_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model)[:-1])
 
-    @F.arrow_udf("struct<total:double,words:bigint>")
+    @F.arrow_udf("struct<total:double,words:bigint,rare:bigint>")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = MaskedModel(*shared.value)
         for column in columns:
-            total, words = [np.zeros(0)], [np.zeros(0, np.int64)]
+            total, words, rares = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for texts in tx.steps(column):
                 w = tx.words(texts, lower=True)
-                classes, log_p = _classes(m, w.key)
-                for k in range(0, len(classes), 4096):
-                    at = np.arange(k, min(k + 4096, len(classes)))
-                    log_p[at] += _log_softmax(m.rows, _hidden(m.rows, _context(classes, w.row, at)))[np.arange(len(at)), classes[at]]
+                classes, log_p, rare = _classes(m, w.key)
+                for k in range(0, len(classes), 512):
+                    at = np.arange(k, min(k + 512, len(classes)))
+                    log_p[at] += _log_p(m.rows, _context(classes, w.row, at), classes[at])
                 total.append(np.bincount(w.row, log_p, len(texts)))
                 words.append(np.bincount(w.row, minlength=len(texts)))
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(total)), pa.array(np.concatenate(words))], ["total", "words"])
+                rares.append(np.bincount(w.row[rare], minlength=len(texts)))
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (total, words, rares)], ["total", "words", "rare"])
 
-    found = docs.withColumn("_score", score(F.col(text)))
-    return found.withColumns({"log_likelihood": F.col("_score.total"), "n_words": F.col("_score.words")}).drop("_score")
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = MaskedModel(*shared.value)
+        for batch in batches:
+            done = 0
+            for texts in tx.steps(batch.column(0)):
+                w = tx.words(texts, lower=True)
+                rare = _classes(m, w.key)[2]
+                yield pa.record_batch({"_text": batch.column(1).take(pa.array(w.row[rare] + done)), "key": w.key[rare].view(np.int64)})
+                done += len(texts)
+
+    # Equal texts share one digest: their mean is the same however many there are.
+    digest = F.unhex(F.md5(F.col(text).cast("binary"))).alias("_text")
+    rare = docs.select(F.col(text), digest).where(F.col(text).isNotNull()).mapInArrow(rare_words, "_text binary, key bigint")
+    log_n = F.log(F.coalesce("n", F.lit(1)))
+    means = rare.join(model.counts, "key", "left").groupBy("_text").agg(F.avg(log_n).alias("_mean"))
+    found = docs.withColumns({"_score": score(F.col(text)), "_text": digest}).join(means, "_text", "left")
+    total = F.col("_score.total") + F.col("_score.rare") * F.coalesce("_mean", F.lit(0.0))
+    return found.withColumns({"log_likelihood": total, "n_words": F.col("_score.words")}).drop("_score", "_text", "_mean")

@@ -13,9 +13,11 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cadence.llm import byte_bpe, decontamination, language, masked_lm, near_duplicates, quality_rules, secrets, token_files, toxicity, weak_labels
+from cadence.llm import text as tx
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
@@ -191,6 +193,17 @@ def test_masked_network_prefers_usual_order(spark, docs):
     assert masked_lm.score_masked(docs, model).where("n_words = 0 and log_likelihood = 0").count() == 3
 
 
+def test_rare_words_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "VOCABULARY", 1)
+    names = [f"w{i}" for i in range(200)]
+    keys = tx.words(next(tx.steps(pa.array(names))), lower=True).key
+    often, once = [name for name, key in zip(names, keys) if key % 64 == keys[0] % 64][:2]  # of one class
+    corpus = spark.createDataFrame([(" ".join([often] * 50 + [once] + ["the"] * 99),)], "text string")
+    scored = masked_lm.score_masked(spark.createDataFrame([(often,), (once,), (once,), (None,)], "text string"), masked_lm.fit_masked(corpus))
+    a, b, c = (r["log_likelihood"] for r in scored.where("n_words = 1").orderBy(F.desc("log_likelihood")).collect())
+    assert abs(a - b - np.log(50)) < 1e-6 and b == c and scored.count() == 4
+
+
 def test_weak_labels(spark, docs):
     counts = np.array([900.0, 60.0, 40.0])
     good = weak_labels.estimate_quality(["+++.", "--+-", "+--."], counts)
