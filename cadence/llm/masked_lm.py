@@ -9,8 +9,8 @@ its words.
 Word counts cover the whole corpus.  Those of the most frequent words are sent
 to every task; the full table stays in Spark and is joined with the rarer words
 of the texts.  Training is spread over the data: each task trains a copy of the
-network in numpy on a share of its own windows, and the copies' parameters are
-averaged after every round.
+network in numpy on its own windows, and the copies' parameters are averaged
+after every round.  The rounds take turns, so every window is used once.
 """
 
 from __future__ import annotations
@@ -148,8 +148,8 @@ def _vocabulary(docs: DataFrame, text: str) -> MaskedModel:
     return MaskedModel(keys[order], own[order], np.log(n / size[own])[order], np.log(size), start, counts)
 
 
-def fit_masked(docs: DataFrame, text: str = "text", rounds: int = 2, every: int = 16, batch: int = 512, rate: float = 0.1) -> MaskedModel:
-    """Count all words, then train on every ``every``-th window of all texts for some rounds of averaging."""
+def fit_masked(docs: DataFrame, text: str = "text", every: int = 2, batch: int = 512, rate: float = 0.1) -> MaskedModel:
+    """Count all words, then train on all windows in ``every`` rounds of averaging, each on every ``every``-th window."""
     tx.bounded_batches(docs.sparkSession)
     model = _vocabulary(docs, text)
     names = [f"c{k}" for k in range(HIDDEN + 1)]
@@ -176,7 +176,7 @@ def fit_masked(docs: DataFrame, text: str = "text", rounds: int = 2, every: int
 
         return train
 
-    for turn in range(rounds):
+    for turn in range(every):
         means = docs.select(text).mapInArrow(trainer(model, turn), schema).groupBy("row").agg(*[(F.sum(c) / F.sum("weight")).alias(c) for c in names])
         found = means.orderBy("row").toPandas()
         if len(found):

@@ -204,6 +204,13 @@ def test_rare_words_keep_their_own_counts(spark, monkeypatch):
     assert abs(a - b - np.log(50)) < 1e-6 and b == c and scored.count() == 4
 
 
+def test_masked_network_learns_every_position(spark):
+    cycle = " ".join([" ".join(ENGLISH.split()[:6] + GERMAN.split()[:10])] * 200)
+    corpus = spark.createDataFrame([(cycle,)] * 40, "text string")
+    scored = masked_lm.score_masked(corpus, masked_lm.fit_masked(corpus)).first()
+    assert scored["log_likelihood"] / scored["n_words"] > -0.5
+
+
 def test_weak_labels(spark, docs):
     counts = np.array([900.0, 60.0, 40.0])
     good = weak_labels.estimate_quality(["+++.", "--+-", "+--."], counts)
