@@ -6,6 +6,8 @@ secrets: a mixed run of letters and digits, or a short value under a name such
 as ``pwd``.  Such a candidate is reported only if an identifier (user name,
 client or key id) or an endpoint (URL, host, address with port) lies within
 reach in the same paragraph, found by an interval join of sorted spans.
+A URL is an endpoint only up to its host: its user name is an identifier, and
+its password and long tokens are candidates.
 """
 
 from __future__ import annotations
@@ -36,7 +38,15 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 _WEAK_VALUE = re.compile(rf"\b(?:pwd|pass|passphrase|auth|credentials?|private_?key){_VALUE}([^\s\"',;]{{4,}})", re.IGNORECASE | re.ASCII)
 _WEAK_RUN = re.compile(r"(?<![A-Za-z0-9+/])(?=[a-zA-Z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{20,}")
 _IDENTIFIER = re.compile(rf"\b(?:user(?:name)?|login|account|client_?id|(?:access_?)?key_?id){_VALUE}([^\s\"',;]+)", re.IGNORECASE | re.ASCII)
-_ENDPOINT = re.compile(r"\b(?:https?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+|\b(?:host|server|endpoint)[:=]\x20*[\w.-]+|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b", re.IGNORECASE | re.ASCII)
+_ENDPOINT = re.compile(r"\b(?:host|server|endpoint)[:=]\x20*[\w.-]+|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b", re.IGNORECASE | re.ASCII)
+#: Groups: user name, password, host with port, and the rest.
+_URL = re.compile(
+    r"\b(?:https?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|rediss?|amqps?)(?:\+\w+)?://"
+    r"(?:([^\s\"'<>/?#@:]*)(?::([^\s\"'<>/?#]*))?@)?([^\s\"'<>/?#@]*)([^\s\"'<>]*)",
+    re.IGNORECASE | re.ASCII,
+)
+_URL_TOKEN = re.compile(r"(?<![A-Za-z0-9+])(?=[a-zA-Z+]*[0-9])(?=[a-z0-9+]*[A-Z])(?=[A-Z0-9+]*[a-z])[A-Za-z0-9+]{20,}")
+_URL_VALUE_END = re.compile(r"[&#]")
 _SCOPE_END = re.compile(r"\n\s*\n")
 
 
@@ -67,19 +77,44 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _value(match: re.Match, urls: list[tuple[int, int]]) -> tuple[int, int]:
+    """Span of a named value; within a URL it ends with its parameter."""
+    start, end = match.span(1)
+    cut = _URL_VALUE_END.search(match.string, start, end) if _overlaps(urls, match.start(), match.start() + 1) else None
+    return start, cut.start() if cut else end
+
+
+def _url_spans(url: re.Match) -> tuple[list[tuple[int, int, str]], list[tuple[int, int]]]:
+    """Endpoint and identifier of a URL, and the candidates in it."""
+    user, password, host, rest = (url.span(k) for k in (1, 2, 3, 4))
+    parts = [(host[0] if url[1] is not None else url.start(), host[1], "endpoint")]
+    weak = [m.span() for m in _URL_TOKEN.finditer(url.string, *rest)]
+    if url[1] and _URL_TOKEN.search(url[1]):
+        weak.append(user)
+    elif url[1] and url[2]:
+        parts.append((*user, "identifier"))
+    return parts, weak + [password] * bool(url[2])
+
+
 def linked_spans(text: str, base: list[tuple[int, int, int]], reach: int) -> list[tuple]:
     """Weak candidates with a complementary part within ``reach`` characters of the same paragraph."""
     if not (":" in text or "=" in text or any(kind == 1 for _, kind, _ in base)):
         return []
-    parts = [(m.start(1), m.end(1), "identifier") for m in _IDENTIFIER.finditer(text)]
+    found_urls = list(_URL.finditer(text)) if "://" in text else []
+    urls = [m.span() for m in found_urls]
+    parts = [(*_value(m, urls), "identifier") for m in _IDENTIFIER.finditer(text)]
     parts += [(start, end, "identifier") for start, kind, end in base if kind == 1]
     parts += [(m.start(), m.end(), "endpoint") for m in _ENDPOINT.finditer(text)]
+    weak = {_value(m, urls) for m in _WEAK_VALUE.finditer(text)} | {m.span() for m in _WEAK_RUN.finditer(text) if not _overlaps(urls, *m.span())}
+    for url in found_urls:
+        own_parts, own_weak = _url_spans(url)
+        parts += own_parts
+        weak.update(own_weak)
     if not parts:
         return []
     parts.sort()
     taken = _merged([(start, end) for start, _, end in base] + [part[:2] for part in parts])
-    weak = {(m.start(1), m.end(1)) for m in _WEAK_VALUE.finditer(text)} | {m.span() for m in _WEAK_RUN.finditer(text)}
-    weak_spans = [span for span in _merged(list(weak)) if not _overlaps(taken, *span)]
+    weak_spans = _merged([span for span in weak if not _overlaps(taken, *span)])
     borders = [m.start() for m in _SCOPE_END.finditer(text)] if weak_spans else []
     latest: list[tuple[int, int, str]] = []  # of the parts up to each one, that which ends last
     for part in parts:

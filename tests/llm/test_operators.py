@@ -62,6 +62,20 @@ def test_secrets(spark):
     assert masked[0] == "token=abc [SECRET]' [SECRET]" and masked[3] == texts[3] and masked[6] is None
 
 
+def test_secrets_in_urls():
+    run = "aB3" * 9  # made up, like all credentials here
+    cases = {
+        "see mongodb://ann:Pa55word@db.test/x now": ["Pa55word"],
+        f"post to https://hooks.test/services/T00/{run}": [run],
+        f"clone https://{run}@git.test/repo.git": [run],
+        "get https://db.test/x?user=ann&pwd=Pa55word&page=2": ["Pa55word"],
+        "read https://news.test:443/My-Blog/posts/2024/about?mail=ann@db.test": [],
+        "auth: https://db.test/login": [],
+    }
+    for text, want in cases.items():
+        assert [text[s[0] : s[2]] for s in secrets.linked_spans(text, secrets.base_spans(text), 300)] == want, text
+
+
 def test_toxicity(spark, docs):
     rng = np.random.default_rng(4)
     words = ENGLISH.split()
