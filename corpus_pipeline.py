@@ -40,8 +40,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Byte-level BPE tokens of every document: ``doc_id``, ``ids`` and ``n_tokens``."""
-    return byte_bpe.encode(docs).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Byte-level BPE tokens of every document: ``doc_id``, ``ids``, ``n_tokens`` and a digest of the text decoded from them."""
+    coded = byte_bpe.decode(byte_bpe.encode(docs))
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

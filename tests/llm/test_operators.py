@@ -4,10 +4,12 @@ All texts, secrets and insults here are made up for the tests.
 """
 
 import base64
+import hashlib
 import os
 import re
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -176,6 +178,12 @@ def test_byte_bpe(docs):
         assert r["ids"] == known.encode_ordinary(r["text"] or "") and r["decoded"].decode() == (r["text"] or "")
 
 
+def test_pipeline_tokens_give_the_text_back(spark, docs):
+    texts = docs.where("text is not null")
+    want = sorted(hashlib.sha256(r["text"].encode()).hexdigest() for r in texts.collect())
+    assert sorted(r["decoded_sha256"] for r in corpus_pipeline.tokenize(spark, texts, "").collect()) == want
+
+
 def test_token_blocks():
     rng = np.random.default_rng(3)
     for n in (0, 1, 256, 1000):
