@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import byte_bpe, decontamination, language, masked_lm, near_duplicates
-from cadence.llm import quality_rules, secrets, token_files, toxicity, weak_labels
+from cadence.llm import byte_bpe, collocations, decontamination, language, masked_lm, near_duplicates
+from cadence.llm import quality_rules, secrets, similar_sets, token_files, toxicity, weak_labels, whitening
 from cadence.llm import text as tx
 
 
@@ -97,3 +97,18 @@ def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the agreement of heuristics."""
     docs = tx.documents(spark, data_dir)
     return weak_labels.score_quality(docs, weak_labels.fit_quality(docs)).select("doc_id", "score", "kept")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.mine_collocations(tx.documents(spark, data_dir), least=30, top=2000, max_words=4, absorbed=80)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding on the first four principal components."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"), components=4)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document under links between sets of 3-word shingles that overlap in 85 percent."""
+    return similar_sets.similar_documents(tx.documents(spark, data_dir), shingle=3, similarity=85)
