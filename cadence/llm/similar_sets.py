@@ -37,11 +37,11 @@ TREES = 12
 #: Minwise tokens in a sketch, two bytes each.
 TOKENS = 64
 #: Most documents of a node that are compared with each other.
-LEAF = 128
+LEAF = 1024
 #: Levels of a tree.  Documents that still share a crowded node then share this many tokens, and go to one family.
 DEPTH = 8
 #: Shingles in a block of a family; a family with more is compared block by block.
-BLOCK = 1_000_000
+BLOCK = 250_000
 #: Shingles that any document counts for, which bounds the documents in a block.
 LEAST_WEIGHT = 500
 
@@ -153,27 +153,31 @@ def _maybe_similar(similarity: int) -> Callable:
 
 
 def _families(sets: DataFrame, similarity: int) -> DataFrame:
-    """``(node, root)``: groups of sets that may be similar, found by the trees."""
-    rows = sets.select("id", "n", "sketch", F.posexplode("roots").alias("tree", "token"))
-    rows = rows.select("id", "n", "sketch", F.xxhash64("tree", "token").alias("node"))
-    links, member = None, F.struct("id", "n", "sketch")
+    """``(node, root)``: groups of sets that may be similar, found by the trees.
+
+    Only ids travel down the trees; sketches join them where documents are
+    compared or dealt again.
+    """
+    sketches = sets.select("id", "n", "sketch")
+    rows = sets.select("id", F.posexplode("roots").alias("tree", "token")).select("id", F.xxhash64("tree", "token").alias("node"))
+    links = None
     for depth in range(DEPTH):
         crowds = rows.groupBy("node").agg(F.count(F.lit(1)).alias("crowd"), F.min("id").alias("first")).where("crowd > 1")
         placed = cut_lineage(rows.join(splittable(crowds), "node"))
-        small = placed.where(F.col("crowd") <= LEAF).groupBy("node").agg(F.collect_list(member).alias("members"))
+        small = placed.where(F.col("crowd") <= LEAF).select("id", "node").join(sketches, "id")
+        small = small.groupBy("node").agg(F.collect_list(F.struct("id", "n", "sketch")).alias("members"))
         found = small.select(F.explode(_maybe_similar(similarity)("members")).alias("link")).select("link.*")
         links = found if links is None else links.unionByName(found)
         rows = placed.where(F.col("crowd") > LEAF)
-        if rows.isEmpty():
-            return connected_groups(cut_lineage(links.distinct()))
-        if depth == DEPTH - 1:
+        if rows.isEmpty() or depth == DEPTH - 1:
             break
         # A node picks one token, or two so often that they are 100 / similarity on average.
         second = F.pmod(F.shiftright("node", 8), F.lit(similarity)) < 100 - similarity
-        picks = F.when(second, F.array(F.pmod("node", F.lit(TOKENS)), F.pmod(F.shiftright("node", 20), F.lit(TOKENS)))).otherwise(F.array(F.pmod("node", F.lit(TOKENS))))
-        rows = rows.select("id", "n", "sketch", "node", F.explode(F.array_distinct(picks)).alias("pick"))
-        rows = rows.select("id", "n", "sketch", F.xxhash64("node", "pick", F.expr("substring(sketch, cast(2 * pick + 1 AS int), 2)")).alias("node"))
-    return connected_groups(cut_lineage(links.unionByName(rows.select(F.col("id").alias("a"), F.col("first").alias("b"))).distinct()))
+        picks = F.array(F.pmod("node", F.lit(TOKENS)), F.when(second, F.pmod(F.shiftright("node", 20), F.lit(TOKENS))))
+        rows = rows.select("id", "node", F.explode(F.array_distinct(F.array_compact(picks))).alias("pick")).join(sketches, "id")
+        rows = rows.select("id", F.xxhash64("node", "pick", F.expr("substring(sketch, cast(2 * pick + 1 AS int), 2)")).alias("node"))
+    crowded = rows.select(F.col("id").alias("a"), F.col("first").alias("b"))
+    return connected_groups(cut_lineage(links.unionByName(crowded).distinct()))
 
 
 def _exact_links(size: int, similarity: int) -> Callable[[pa.Table], pa.Table]:
