@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import catalog
+from cadence.operators import albums, catalog, cleaning
+from cadence.session import job_folder
+from cadence.sources.sinks import commit_tables
 from cadence.sources.tables import listings
 
 
@@ -54,3 +56,15 @@ def near_duplicate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.artist_name_variants(listings(spark, data_dir))
+
+
+def album_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Albums told apart where several share a title, with their counts and mean popularity."""
+    return albums.album_identities(listings(spark, data_dir))
+
+
+def clean_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish clean listings and the rejected ones, each with the rule it breaks, in one commit."""
+    clean, rejected = cleaning.clean_listings(listings(spark, data_dir))
+    folder = job_folder(spark, "clean_catalog", data_dir)
+    return commit_tables(spark, {"clean": clean, "rejected": rejected}, folder)["clean"]

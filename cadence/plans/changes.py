@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import changes as CH
 from cadence.operators import snapshots as S
+from cadence.operators.timeline import genre_timeline
 from cadence.session import run_folder, work_root
 from cadence.sources.sinks import publish_table, write_table
 from cadence.sources.tables import changes, listings, snapshots
@@ -37,3 +38,8 @@ def latest_popularity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("number").cast("bigint").alias("number"), "track_id", "popularity", "previous_popularity",
         "popularity_observed_at",
     )
+
+
+def genre_catalog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and mean popularity of each genre at the end of every day of the change feed."""
+    return genre_timeline(listings(spark, data_dir), changes(spark, data_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.session import run_folder
+from cadence.operators.deliveries import update_current_catalog
+from cadence.session import job_folder, run_folder
 from cadence.sources import feed as FD
 from cadence.sources.sinks import write_table
 from cadence.sources.tables import feed
@@ -47,3 +48,8 @@ def feed_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.file_audit(feed(spark, data_dir))
+
+
+def current_catalog_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest valid record of each track and genre, kept in a table that later files update."""
+    return update_current_catalog(feed(spark, data_dir), job_folder(spark, "current_catalog", data_dir))

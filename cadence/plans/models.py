@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.operators import approx, learning, neighbors
-from cadence.session import work_root
-from cadence.sources.sinks import publish_table
-from cadence.sources.tables import listings
+from cadence.operators import approx, effects, forecast, learning, neighbors
+from cadence.session import cut_lineage, job_folder, work_root
+from cadence.sources.sinks import commit_tables, publish_table
+from cadence.sources.tables import listings, snapshots
 
 
 def approx_distinct_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,21 @@ def popularity_prediction_scoring(spark: SparkSession, data_dir: str) -> DataFra
 
 def audio_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.audio_neighbors(listings(spark, data_dir), k=10)
+
+
+def popularity_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What explicit lyrics, collaboration, length and each audio feature add to popularity within a genre."""
+    return effects.popularity_effects(listings(spark, data_dir))
+
+
+def popularity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every track's forecast for the two weeks ahead; return the forecast's errors on the last two weeks."""
+    daily = cut_lineage(forecast.daily_popularity(snapshots(spark, data_dir)))
+    last = daily.agg({"day": "max"}).first()[0]
+    if last is None:
+        return forecast.forecast_errors(daily, None, forecast.UNTRIED)
+    tomorrow = last + datetime.timedelta(days=1)
+    ahead = forecast.next_days(daily, last, forecast.learn_pull(daily, tomorrow))
+    commit_tables(spark, {"forecasts": ahead}, job_folder(spark, "popularity_forecast", data_dir))
+    start = tomorrow - datetime.timedelta(days=forecast.HORIZON)
+    return forecast.forecast_errors(daily, start, forecast.learn_pull(daily, start))

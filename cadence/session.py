@@ -8,6 +8,7 @@ not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -45,6 +46,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of ``job`` for one source: every run over that source finds the state of earlier ones there."""
+    return f"{work_root(spark)}/jobs/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
     work_root(df.sparkSession)

@@ -114,14 +114,14 @@ def _with_types(classified: DataFrame) -> DataFrame:
     ).withColumn("malformed", F.col("reason").isNotNull())
 
 
-def parse_records(feed: DataFrame) -> DataFrame:
+def parse_records(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed listing rows for every data record, with ``malformed`` and the first ``reason``.
 
     Output columns: record_id, source_file, line_no, the 21 typed listing
-    columns (number as INT), malformed, reason, record.
+    columns (number as INT), malformed, reason, record and those to ``keep``.
     """
     return _with_types(classify_records(feed).where(F.col("kind") == "data")).select(
-        "record_id", "source_file", "line_no", *[n for n, _ in FEED_FIELDS], "malformed", "reason", "record",
+        "record_id", "source_file", "line_no", *[n for n, _ in FEED_FIELDS], "malformed", "reason", "record", *keep,
     )
 
 
@@ -234,6 +234,17 @@ FEED_TYPED_LOAD_SQL = _SQL_KINDS + (
     + ", reason IS NOT NULL AS malformed FROM p WHERE kind = 'data'"
 )
 
+_VERSION = ["record_id", "source_file", "received_at"]
+_NEWEST = ", ".join(f"x.{c} AS {c}" for c in [*(n for n, _ in FEED_FIELDS[1:]), *_VERSION])
+
+CURRENT_CATALOG_FROM_FEED_SQL = _SQL_KINDS + f"""
+SELECT {_NEWEST} FROM (
+  SELECT unnest(p) FROM p
+  WHERE kind = 'data' AND reason IS NULL AND track_id IS NOT NULL AND track_genre IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY track_id, track_genre ORDER BY received_at DESC, record_id DESC) = 1
+) x
+"""
+
 FEED_MALFORMED_RECORDS_SQL = _SQL_KINDS + (
     "SELECT record_id, source_file, line_no, record, reason FROM p WHERE reason IS NOT NULL"
 )

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_COMMITTED = "_COMMITTED"
+
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
     """Write rows as UTF-8 JSON Lines, keeping NULL fields and non-ASCII text as is.
@@ -79,3 +81,26 @@ def publish_table(
         if partition_by:
             spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
+
+
+def commit_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Publish several tables together as the newest version under ``folder`` and read them back.
+
+    All are written into a new version folder, which counts only once its
+    commit mark exists, so readers see all new tables or none.  Old versions
+    stay in place for readers that still hold them.
+    """
+    version = f"{folder.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, df in tables.items():
+        write_table(df, f"{version}/{name}")
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/{_COMMITTED}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+    return {name: spark.read.parquet(f"{version}/{name}") for name in tables}
+
+
+def committed_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame] | None:
+    """The tables of the newest committed version under ``folder``; None if there is none yet."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/v-*/{_COMMITTED}")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    versions = sorted(str(x.getPath().getParent().toString()) for x in found or [])
+    return {name: spark.read.parquet(f"{versions[-1]}/{name}") for name in names} if versions else None
