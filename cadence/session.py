@@ -51,6 +51,21 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{work_root(spark)}/jobs/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def stream_folder(spark: SparkSession, job: str, *sources: str) -> str:
+    """The lasting progress folder of a stream over ``sources``: a later run resumes there and reads new files only.
+
+    A source is known by its path and its oldest file, so new files leave its
+    progress in place, while a table that was replaced is read from the start.
+    """
+    marks = []
+    for source in sources:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        files = [(x.getModificationTime(), x.getPath().getName(), x.getLen()) for x in found if x.isFile()]
+        marks.append(f"{source} {min((f for f in files if f[1][0] not in '._'), default='')}")
+    return job_folder(spark, job, " ".join(marks))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
     work_root(df.sparkSession)

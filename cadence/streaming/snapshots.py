@@ -15,13 +15,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.operators.snapshots import LATE_AFTER_US, delay_us, utc_day
+from cadence.operators.snapshots import LATE_AFTER_US, US_PER_HOUR, delay_us, utc_day, utc_hour_start
 from cadence.schema import SNAPSHOTS
+from cadence.session import path_exists
 
 # Watermark slack on observed_at.  Rows arrive in ingestion order and a row is
 # on time when it arrives within 48 hours of observation, so an on-time row
 # is never behind a watermark that trails the newest observation by more.
 WATERMARK_DELAY = "50 hours"
+#: Batches after which the current values of an update log are written out.
+COMPACT_EVERY = 20
+#: A window's hour and the 48 hours in which its rows can still arrive on time, in microseconds.
+FINAL_AFTER_US = US_PER_HOUR + LATE_AFTER_US
 
 
 def _file_source(reader, source: str):
@@ -62,12 +67,6 @@ def run_to_end(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _table_exists(spark: SparkSession, table: str) -> bool:
-    from cadence.session import path_exists
-
-    return path_exists(spark, table)
-
-
 def ingest_snapshots(
     spark: SparkSession,
     source: str,
@@ -87,7 +86,7 @@ def ingest_snapshots(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["snapshot_id"]).withColumn("observed_day", utc_day("observed_at"))
-        if _table_exists(spark, table):
+        if path_exists(spark, table):
             days = [r[0] for r in rows.select("observed_day").distinct().collect()]  # days in one batch
             seen = (
                 spark.read.parquet(table)
@@ -97,7 +96,7 @@ def ingest_snapshots(
             rows = rows.join(seen, ["observed_day", "snapshot_id"], "left_anti")
         # Few files per observation day and batch; a day too large for one task is split.
         write_batch(rows.hint("rebalance", "observed_day"), table, batch_id, ["observed_day"])
-        if then and _table_exists(spark, f"{table}/batch_id={batch_id}"):
+        if then and path_exists(spark, f"{table}/batch_id={batch_id}"):
             then(spark.read.parquet(table).where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
 
     run_to_end(snapshot_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
@@ -112,9 +111,13 @@ def _on_time(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("track_id").isNotNull() & (delay_us() <= F.lit(LATE_AFTER_US)))
 
 
-def _upsert_log(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
+def _upsert_log(spark: SparkSession, table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """Write each batch's changed keys to an update log, and now and then all keys' current values beside it."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1 and path_exists(spark, table):
+            write_batch(latest_by_key(spark, table, keys), f"{table}_compacted", batch_id)
 
     return process
 
@@ -122,10 +125,15 @@ def _upsert_log(spark: SparkSession, table: str) -> Callable[[DataFrame, int], N
 def latest_by_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Current value of each key in an update log: its row from the latest batch.
 
-    One partial aggregate over the log (a key appears at most once per batch).
+    One partial aggregate over the newest compacted values and the batches
+    since, so the cost of reading does not grow with the log.
     """
     log = spark.read.parquet(table)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    if path_exists(spark, f"{table}_compacted"):
+        compacted = spark.read.parquet(f"{table}_compacted")
+        newest = compacted.agg(F.max("batch_id")).first()[0]
+        log = log.where(F.col("batch_id") > newest).unionByName(compacted.where(F.col("batch_id") == newest))
     return (
         log.groupBy(*keys)
         .agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
@@ -155,34 +163,56 @@ def latest_popularity_per_track_market(
         "track_id", "market", F.col("l.popularity").alias("popularity"),
         F.col("l.observed_at").alias("observed_at"), "observations",
     )
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_upsert_log(spark, table)), checkpoint)
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_upsert_log(spark, table, ["track_id", "market"])), checkpoint)
     return latest_by_key(spark, table, ["track_id", "market"])
 
 
+def _hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("track_id", "window_start").agg(
+        F.count(F.lit(1)).alias("observations"), F.avg("popularity").alias("avg_popularity"),
+        F.max("popularity").alias("max_popularity"), F.sum("play_count").alias("total_plays"),
+    )
+
+
+def _batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A table written batch by batch; empty if no batch has had rows for it."""
+    schema = f"{schema}, batch_id bigint"
+    return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
+
+
 def hourly_track_popularity(
     spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Tumbling one-hour windows per track over on-time rows.
+    """Tumbling one-hour windows per track over on-time rows: final ones, and open ones with their values so far.
 
-    Windows are updated while open and their state is dropped once the
-    watermark passes their end, so state stays bounded by the watermark span.
+    A window is final once rows have been ingested 48 hours after its end.  It
+    is then written to ``<table>/final``, once, and never changes.  The rows of
+    open windows wait in ``<table>/open``, about two days of the stream; copies
+    are removed among them, and what arrives for a final window is a copy too.
+    Each batch leaves the time it has reached in ``<table>/reached``.
     """
-    stream = (
-        _on_time(snapshot_stream(spark, source, max_files_per_trigger))
-        .withWatermark("observed_at", WATERMARK_DELAY)
-        .dropDuplicatesWithinWatermark(["snapshot_id"])
-    )
-    agg = stream.groupBy(F.window("observed_at", "1 hour"), "track_id").agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.avg("popularity").alias("avg_popularity"),
-        F.max("popularity").alias("max_popularity"),
-        F.sum("play_count").alias("total_plays"),
-    ).select(
-        "track_id", F.col("window.start").alias("window_start"), "observations", "avg_popularity",
-        "max_popularity", "total_plays",
-    )
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_upsert_log(spark, table)), checkpoint)
-    return latest_by_key(spark, table, ["track_id", "window_start"])
+    row = "snapshot_id bigint, track_id string, window_start timestamp, popularity int, play_count bigint"
+    window = "track_id string, window_start timestamp, observations bigint, avg_popularity double, max_popularity int, total_plays bigint"
+
+    def state(before: int | None = None) -> tuple[DataFrame, int]:
+        reached = _batches(spark, f"{table}/reached", "until bigint")
+        last = reached.where(F.lit(True) if before is None else F.col("batch_id") < before).orderBy(F.desc("batch_id")).first()
+        waiting = _batches(spark, f"{table}/open", row)
+        return waiting.where(F.col("batch_id") == (last["batch_id"] if last else -1)).drop("batch_id"), last["until"] if last else 0
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        waiting, before = state(batch_id)
+        now = max(before, batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0)
+        closes = F.unix_micros("window_start") + F.lit(FINAL_AFTER_US)
+        arrived = _on_time(batch).select("snapshot_id", "track_id", utc_hour_start("observed_at").alias("window_start"), "popularity", "play_count")
+        rows = waiting.unionByName(arrived.where(closes > before)).dropDuplicates(["snapshot_id"]).persist()
+        write_batch(_hourly(rows.where(closes <= now)), f"{table}/final", batch_id)
+        write_batch(rows.where(closes > now), f"{table}/open", batch_id)
+        write_batch(spark.range(1).select(F.lit(now).alias("until")), f"{table}/reached", batch_id)
+        rows.unpersist()
+
+    run_to_end(snapshot_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint)
+    return _batches(spark, f"{table}/final", window).drop("batch_id").unionByName(_hourly(state()[0]))
 
 
 def genre_daily_plays(

@@ -7,6 +7,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 
 from cadence.operators import snapshots as S
+from cadence.plans import streaming as jobs
 from cadence.sources import feed as FD
 from cadence.sources.tables import feed, listings, snapshots
 from cadence.streaming import feed as FS
@@ -116,3 +117,62 @@ def test_genre_daily_plays_counts_very_late_rows_once(spark):
         spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{out}/source")
         got = SS.genre_daily_plays(spark, f"{out}/source", genres, f"{out}/log", f"{out}/ckpt")
     assert sorted((str(r["day"]), r["snapshots"], r["total_plays"]) for r in got.collect()) == [("2026-04-01", 1, 5), ("2026-05-01", 1, 5)]
+
+
+def test_final_windows_are_written_once_and_never_change(spark, sf001):
+    _, paths = _landing(os.path.join(sf001, "popularity_snapshots.parquet"), 4, with_copies=True)
+    out, final, still_open = tempfile.mkdtemp(prefix="hourly-"), {}, []
+    src = _staged(paths, 1)
+    for upto in range(1, len(paths) + 1):
+        _add(src, paths, upto)
+        got = SS.hourly_track_popularity(spark, src, f"{out}/windows", f"{out}/ckpt")
+        now = {(r["track_id"], r["window_start"]): tuple(r) for r in spark.read.parquet(f"{out}/windows/final").drop("batch_id").collect()}
+        assert final.items() <= now.items() and (upto > 4 or len(now) > len(final))
+        assert len(now) == spark.read.parquet(f"{out}/windows/final").count()
+        still_open.append(got.count() - len(now))
+        final = now
+    assert min(still_open) >= 0 < max(still_open)
+    assert_same_rows(got.collect(), duckdb_rows(sf001, SS.HOURLY_TRACK_POPULARITY_SQL))
+
+
+def test_jobs_resume_when_called_again(spark, sf001):
+    """Each registered stream reads only files that arrived since its last call."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    _, paths = _landing(os.path.join(sf001, "popularity_snapshots.parquet"), 2)
+    os.symlink(os.path.join(sf001, "track_listings.parquet"), f"{folder}/track_listings.parquet")
+    os.mkdir(f"{folder}/popularity_snapshots.parquet")
+    cases = [
+        (jobs.snapshot_stream_ingest, S.SNAPSHOT_DEDUP_SQL), (jobs.hourly_track_popularity, SS.HOURLY_TRACK_POPULARITY_SQL),
+        (jobs.latest_popularity_per_track_market, SS.LATEST_POPULARITY_PER_TRACK_MARKET_SQL), (jobs.genre_daily_plays, S.GENRE_DAILY_PLAYS_SQL),
+    ]
+    for upto in (1, 2):
+        _add(f"{folder}/popularity_snapshots.parquet", paths, upto)
+        results = [job(spark, folder).collect() for job, _ in cases]
+    again = [sorted(map(str, job(spark, folder).collect())) for job, _ in cases]
+    for (_, sql), rows, repeated in zip(cases, results, again):
+        assert_same_rows(rows, duckdb_rows(sf001, sql))
+        assert sorted(map(str, rows)) == repeated
+
+
+def test_update_log_is_compacted(spark, monkeypatch):
+    monkeypatch.setattr(SS, "COMPACT_EVERY", 2)
+    table = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
+    write = SS._upsert_log(spark, table, ["k"])
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
+        write(spark.createDataFrame(rows, "k string, v int"), batch_id)
+    assert os.path.exists(f"{table}_compacted/batch_id=1")
+    assert sorted(map(tuple, SS.latest_by_key(spark, table, ["k"]).collect())) == [("a", 2), ("b", 1), ("c", 3)]
+
+
+def test_deliveries_are_taken_in_order_and_once(spark, sf001):
+    folder, raw = tempfile.mkdtemp(prefix="deliveries-"), feed(spark, sf001)
+    files = [r["source_file"] for r in raw.groupBy("source_file").agg({"received_at": "min"}).orderBy("min(received_at)", "source_file").collect()]
+    FS.ingest_deliveries(raw.where(raw.source_file.isin(files[:1])), folder, max_records=1)
+    # A batch that stopped before its files were listed leaves rows behind.
+    FD.parse_records(raw.limit(5)).select(*FS.TYPED_COLUMNS).write.parquet(f"{folder}/typed/batch_id=1")
+    got = FS.ingest_deliveries(raw, folder, max_records=1)
+    want = FD.typed_load(raw).select(*got.columns)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    done = spark.read.parquet(f"{folder}/done_files").orderBy("batch_id", "received_at", "source_file").collect()
+    assert [r["source_file"] for r in done] == files and len({r["batch_id"] for r in done}) > 1
+    assert FS.ingest_deliveries(raw, folder).count() == want.count()
