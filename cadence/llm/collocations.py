@@ -9,8 +9,10 @@ a task's memory budget are extended by further words, and light prefixes share
 a group.  Each group then builds its own subtree, level by level, and reads the
 count of every phrase from the totals of the leaves below it.
 
-Equal suffixes of one batch of texts travel as one row with a count, so a line
-that is repeated all over the corpus is no hot spot.
+Two passes before that count words and pairs of words.  A suffix ends where a
+rarer word or pair than asked for begins, since no phrase across it can be
+frequent.  Equal suffixes of one batch of texts travel as one row with a count,
+so a line that is repeated all over the corpus is no hot spot.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ MEMORY_BUDGET = 2_000_000
 #: Bytes of text whose suffixes are combined before they travel.
 STEP_BYTES = (2 << 20) - 2
 
+#: Bits of the filters that hold the frequent words and pairs; if there are very many, more rare ones pass as well.
+FILTER_BITS = 1 << 26
+
 #: What a byte does: 0 belongs to a word, 1 separates words, 2 also ends a piece.
 _ROLE = np.zeros(256, np.uint8)
 _ROLE[list(b" \t")] = 1
@@ -45,9 +50,9 @@ _LOWER[65:91] += 32
 
 
 class _Suffixes:
-    """Words of some texts as ids, and the suffix of each word."""
+    """Words of some texts as ids, and the suffix of each word, cut where a word or pair is not in ``frequent``."""
 
-    def __init__(self, texts: tx.Texts, langs: np.ndarray, depth: int):
+    def __init__(self, texts: tx.Texts, langs: np.ndarray, depth: int, frequent: list[np.ndarray]):
         data = _LOWER[texts.data]
         role = _ROLE[data]
         inside = np.append(role == 0, False)
@@ -63,10 +68,18 @@ class _Suffixes:
         self.lang = langs[row]
         self.keys, at, self.word = np.unique(tx.span_keys(data, start, end), return_index=True, return_inverse=True)
         self.spans = data, start[at], end[at]
-        #: Length of each word's suffix.
-        self.length = np.ones(len(start), np.int8)
-        for k in range(1, depth):
-            self.length[:-k] += (piece[:-k] == piece[k:]) & (row[:-k] == row[k:])
+        on = np.append((np.diff(piece) == 0) & (np.diff(row) == 0), False)[: len(start)]
+        #: Length of each word's suffix, 0 if the word is rare.
+        self.length = np.where(on, 2, 1)
+        every, one = np.arange(len(start)), np.ones(len(start), bool)
+        if frequent:
+            one = _holds(frequent[0], self.prefix(every, 1))
+            on[:-1] &= one[:-1] & one[1:]
+        if len(frequent) > 1:
+            on &= _holds(frequent[1], self.prefix(every, 2))
+        self.length = one.astype(np.int64)
+        for _ in range(depth - 1):
+            self.length[:-1] = one[:-1] * (1 + on[:-1] * self.length[1:])
 
     def words(self) -> pa.Array:
         """The distinct words in the order of their ids."""
@@ -86,7 +99,23 @@ class _Suffixes:
         return key
 
 
-def _batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[_Suffixes, dict[int, str]]]:
+def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter may hold each key; never false for one that was put in."""
+    at = keys & np.uint64(8 * len(bits) - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _filter(counted: DataFrame) -> np.ndarray:
+    """The bits of all keys in ``counted``; its size is fixed."""
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    parts = counted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        bits[(row["bucket"] - 1) * 4096 : row["bucket"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
+def _batches(batches: Iterator[pa.RecordBatch], depth: int, frequent: list[np.ndarray]) -> Iterator[tuple[_Suffixes, dict[int, str]]]:
     """Suffixes of a few texts at a time, and the name behind each language key."""
     for batch in batches:
         coded, row = batch["lang"].dictionary_encode(), 0
@@ -94,21 +123,20 @@ def _batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[_S
             keys = tx.span_keys(names.data, names.offsets[:-1], names.offsets[1:])
             langs, named = keys[coded.indices.to_numpy()], dict(zip(keys.tolist(), coded.dictionary.to_pylist()))
         for texts in tx.steps(batch["text"], max_rows=1 << 20, max_bytes=STEP_BYTES):
-            found = _Suffixes(texts, langs[row : row + len(texts)], depth)
+            found = _Suffixes(texts, langs[row : row + len(texts)], depth, frequent)
             row += len(texts)
             if len(found.word):
                 yield found, named
 
 
-def _heavier(docs: DataFrame, heavy: list[np.ndarray], depth: int) -> DataFrame:
-    """``(lang, key, n)``: suffixes below each prefix one word longer than those in the last list of ``heavy``."""
-    size = len(heavy) + 1
+def _prefix_counts(docs: DataFrame, size: int, frequent: list[np.ndarray], below: np.ndarray | None = None) -> DataFrame:
+    """``(lang, key, n)``: occurrences of each prefix of ``size`` words, or only of those that extend a prefix in ``below``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, names in _batches(batches, depth):
-            at = np.arange(len(found.word))
-            if heavy:
-                at = at[np.isin(found.prefix(at, size - 1), heavy[-1])]
+        for found, names in _batches(batches, size, frequent):
+            at = np.flatnonzero(found.length >= size)
+            if below is not None:
+                at = at[np.isin(found.prefix(at, size - 1), below)]
             keys, first, n = np.unique(found.prefix(at, size), return_index=True, return_counts=True)
             langs = [names[x] for x in found.lang[at[first]].tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "key", "n"])
@@ -120,7 +148,7 @@ def _lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
 
 
-def _deal(docs: DataFrame, heavy: list[np.ndarray], groups: int, depth: int) -> DataFrame:
+def _deal(docs: DataFrame, frequent: list[np.ndarray], heavy: list[np.ndarray], groups: int, depth: int) -> DataFrame:
     """Distinct suffixes of each batch of texts with their counts, a row for each language and group of prefixes.
 
     ``suffix`` holds ``depth`` numbers for each suffix: places in ``words``
@@ -128,7 +156,7 @@ def _deal(docs: DataFrame, heavy: list[np.ndarray], groups: int, depth: int) ->
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, names in _batches(batches, depth):
+        for found, names in _batches(batches, depth, frequent):
             count, width = len(found.word), len(found.keys) + 1
             padded = np.append(found.word + 1, np.zeros(depth, np.int64))
             ids = np.stack([np.where(found.length > k, padded[k : k + count], 0) for k in range(depth)])
@@ -140,6 +168,7 @@ def _deal(docs: DataFrame, heavy: list[np.ndarray], groups: int, depth: int) ->
             new[1:] = np.any([np.diff(x[order]) != 0 for x in (*pairs, code)], axis=0)
             heads = np.flatnonzero(new)
             at, n = order[heads], np.diff(np.append(heads, count))
+            at, n = at[found.length[at] > 0], n[found.length[at] > 0]
             prefix, level = found.prefix(at, 1), np.ones(len(at), np.int32)
             for size, keys in enumerate(heavy, 1):
                 more = np.flatnonzero(level == size)
@@ -205,20 +234,23 @@ def phrase_counts(docs: DataFrame, least: int, max_words: int = 4, text: str = "
     spark = docs.sparkSession
     tx.bounded_batches(spark)
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    prefixes = cut_lineage(_heavier(docs, [], max_words))
-    totals = prefixes.groupBy("lang").agg(F.sum("n").alias("total"))
-    total = prefixes.agg(F.sum("n")).first()[0] or 0
+    words = cut_lineage(_prefix_counts(docs, 1, []))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    total = words.agg(F.sum("n")).first()[0] or 0
     # Groups fill the budget half on average; a small corpus is still spread over all tasks.
     budget = max(1, min(budget, total // (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    heavy: list[np.ndarray] = []
-    while len(heavy) < max_words - 1:
+
+    def heavier(counted: DataFrame) -> np.ndarray:
         # At most total / budget prefixes of each length are heavy.
-        keys = prefixes.where(F.col("n") > budget).select("key").toPandas()["key"].to_numpy(np.int64)
-        if not len(keys):
-            break
-        heavy.append(np.sort(keys).view(np.uint64))
-        prefixes = _heavier(docs, heavy, max_words)
-    dealt = _deal(docs, heavy, max(1, 2 * total // budget), max_words)
+        return np.sort(counted.where(F.col("n") > budget).select("key").toPandas()["key"].to_numpy(np.int64)).view(np.uint64)
+
+    frequent, heavy = [_filter(words.where(F.col("n") >= least))], [heavier(words)]
+    pairs = cut_lineage(_prefix_counts(docs, 2, frequent).where(F.col("n") >= least))
+    frequent.append(_filter(pairs))
+    heavy.append(heavier(pairs))
+    while len(heavy) < max_words - 1 and len(heavy[-1]):
+        heavy.append(heavier(_prefix_counts(docs, len(heavy) + 1, frequent, heavy[-1])))
+    dealt = _deal(docs, frequent, heavy, max(1, 2 * total // budget), max_words)
     trees = dealt.groupBy("lang", "part").applyInArrow(_subtree(max_words, least), "lang string, phrase string, words int, n long")
     counts = trees.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return cut_lineage(counts), totals
