@@ -221,3 +221,20 @@ def decode(docs: DataFrame, ranks: str | None = None, ids: str = "ids") -> DataF
             yield pa.array([join_tokens(tokens, value.values.to_numpy()) if value.is_valid else b"" for value in column], pa.binary())
 
     return docs.withColumn("decoded", decoded(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, ranks: str | None = None, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as :func:`encode` and :func:`decode` do, in one step and with one worker for each task."""
+    tx.bounded_batches(docs.sparkSession)
+    path = ranks or ranks_path()
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def coded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _from_file(path, ByteBpe)
+        for column in columns:
+            ids = [codec.encode(value) if value else np.zeros(0, np.int32) for value in column.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            yield pa.StructArray.from_arrays([lists, pa.array([join_tokens(codec.tokens, value) for value in ids], pa.binary())], ["ids", "decoded"])
+
+    return docs.withColumn("_coded", coded(F.col(text))).withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +62,18 @@ def join_by_size(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
 
 
 def per_worker(key: object, make: Callable[[], object]) -> object:
-    """A value made once in each Python worker and kept between its tasks."""
-    store = sys.modules.setdefault("_cadence_worker", types.ModuleType("_cadence_worker")).__dict__
-    if key not in store:
-        store[key] = make()
-    return store[key]
+    """A value made once in each Python worker and kept between its tasks of one stage.
+
+    Workers outlive stages, so what earlier stages have left goes first.
+    """
+    worker = sys.modules.setdefault("_cadence_worker", types.ModuleType("_cadence_worker"))
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if getattr(worker, "stage", None) != stage or not hasattr(worker, "made"):
+        worker.stage, worker.made = stage, {}
+    if key not in worker.made:
+        worker.made[key] = make()
+    return worker.made[key]
 
 
 class Texts(NamedTuple):
