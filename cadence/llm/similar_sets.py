@@ -34,12 +34,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Independent trees.  At similarity 0.85 a pair is missed by one tree in 0.15 (leaf at the root) to
 #: 0.4 (four levels down) of cases, so by all twelve in less than 2 of 100,000.
 TREES = 12
-#: Minwise tokens in a sketch, two bytes each.
+#: Minwise tokens in a sketch.  Nodes deal documents by two bytes of a token and compare them by one.
 TOKENS = 64
 #: Most documents of a node that are compared with each other.
-LEAF = 1024
+LEAF = 2048
 #: Levels of a tree.  Documents that still share a crowded node then share this many tokens, and go to one family.
-DEPTH = 8
+DEPTH = 6
 #: Shingles in a block of a family; a family with more is compared block by block.
 BLOCK = 250_000
 #: Shingles that any document counts for, which bounds the documents in a block.
@@ -74,7 +74,7 @@ def shingle_sets(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, n, digest, roots, sketch)`` of each document's set; the last three are NULL for an empty set."""
+    """``(doc_id, n, digest, roots, tokens, sketch)`` of each document's set; all but the first two are NULL for an empty set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,20 +99,20 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 roots = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * TREES, pa.int32()), pa.array(tokens[:, :TREES].ravel().view(np.int64)))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(done, len(texts)), "n": n.astype(np.int64),
-                    "digest": fixed(digest).take(pick), "roots": roots.take(pick), "sketch": fixed((tokens >> np.uint64(48)).astype(np.uint16)).take(pick),
+                    "digest": fixed(digest).take(pick), "roots": roots.take(pick), "tokens": fixed((tokens >> np.uint64(48)).astype(np.uint16)).take(pick), "sketch": fixed(tokens.astype(np.uint8)).take(pick),
                 })
                 done += len(texts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc_id {kind}, n long, digest binary, roots array<long>, sketch binary")
+    return docs.mapInArrow(describe, f"doc_id {kind}, n long, digest binary, roots array<long>, tokens binary, sketch binary")
 
 
 def _labels(linked: np.ndarray) -> np.ndarray:
     """The first member of each member's group, for a stack of symmetric link matrices."""
     k = linked.shape[-1]
-    label = np.broadcast_to(np.arange(k), linked.shape[:-1]).copy()
+    label = np.broadcast_to(np.arange(k, dtype=np.int32), linked.shape[:-1]).copy()
     while True:
-        least = np.where(linked, label[..., None, :], k).min(axis=-1)
+        least = np.where(linked, label[..., None, :], np.int32(k)).min(axis=-1)
         least = np.minimum(least, label)
         if (least == label).all():
             return label
@@ -129,8 +129,8 @@ def _maybe_similar(similarity: int) -> Callable:
     def compare(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             members, ends = column.flatten(), np.cumsum(column.value_lengths().to_numpy())
-            ids, n = members.field("id").to_numpy(), members.field("n").to_numpy()
-            sketch = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint16).reshape(-1, TOKENS)
+            ids, n = members.field("id").to_numpy(), members.field("n").to_numpy().astype(np.float32)
+            sketch = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
             sizes = np.diff(ends, prepend=0)
             root = np.arange(len(ids))
             for k in np.unique(sizes[sizes > 1]).tolist():
@@ -142,7 +142,7 @@ def _maybe_similar(similarity: int) -> Callable:
                         token = sketch[at, t]
                         alike += token[:, :, None] == token[:, None, :]
                     size = n[at]
-                    near = 100 * np.minimum(size[:, :, None], size[:, None, :]) >= similarity * np.maximum(size[:, :, None], size[:, None, :])
+                    near = np.minimum(size[:, :, None], size[:, None, :]) >= (similarity / 100 - 1e-4) * np.maximum(size[:, :, None], size[:, None, :])
                     root[at] = some[:, None] + _labels(near & (alike >= TOKENS // 2))
             moved = np.flatnonzero(root != np.arange(len(ids)))
             cuts = np.searchsorted(moved, np.append(0, ends))
@@ -155,10 +155,10 @@ def _maybe_similar(similarity: int) -> Callable:
 def _families(sets: DataFrame, similarity: int) -> DataFrame:
     """``(node, root)``: groups of sets that may be similar, found by the trees.
 
-    Only ids travel down the trees; sketches join them where documents are
-    compared or dealt again.
+    Only ids travel down the trees; sketches and tokens join them where
+    documents are compared or dealt again.
     """
-    sketches = sets.select("id", "n", "sketch")
+    sketches, tokens = sets.select("id", "n", "sketch"), sets.select("id", "tokens")
     rows = sets.select("id", F.posexplode("roots").alias("tree", "token")).select("id", F.xxhash64("tree", "token").alias("node"))
     links = None
     for depth in range(DEPTH):
@@ -174,8 +174,8 @@ def _families(sets: DataFrame, similarity: int) -> DataFrame:
         # A node picks one token, or two so often that they are 100 / similarity on average.
         second = F.pmod(F.shiftright("node", 8), F.lit(similarity)) < 100 - similarity
         picks = F.array(F.pmod("node", F.lit(TOKENS)), F.when(second, F.pmod(F.shiftright("node", 20), F.lit(TOKENS))))
-        rows = rows.select("id", "node", F.explode(F.array_distinct(F.array_compact(picks))).alias("pick")).join(sketches, "id")
-        rows = rows.select("id", F.xxhash64("node", "pick", F.expr("substring(sketch, cast(2 * pick + 1 AS int), 2)")).alias("node"))
+        rows = rows.select("id", "node", F.explode(F.array_distinct(F.array_compact(picks))).alias("pick")).join(tokens, "id")
+        rows = rows.select("id", F.xxhash64("node", "pick", F.expr("substring(tokens, cast(2 * pick + 1 AS int), 2)")).alias("node"))
     crowded = rows.select(F.col("id").alias("a"), F.col("first").alias("b"))
     return connected_groups(cut_lineage(links.unionByName(crowded).distinct()))
 
@@ -230,7 +230,7 @@ def similar_documents(docs: DataFrame, shingle: int = 3, similarity: int = 85, t
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = cut_lineage(_described(docs, shingle))
     same = ["n", "digest"]
-    sets = described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("roots").alias("roots"), F.first("sketch").alias("sketch"))
+    sets = described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("roots").alias("roots"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch"))
     sets = cut_lineage(sets)
     families = _families(sets.dropna(subset="id"), similarity).select(F.col("node").alias("id"), F.col("root").alias("family"))
 
