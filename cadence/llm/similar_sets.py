@@ -122,6 +122,7 @@ def _labels(linked: np.ndarray) -> np.ndarray:
 def _maybe_similar(similarity: int) -> Callable:
     """Links ``(a, b)`` that hold together the documents of each node whose sketches agree in half their tokens or more.
 
+    Members come sorted by id and links lead to the smallest, so that different trees agree on it.
     Of 64 tokens, documents of similarity 0.85 agree in fewer than half in one case in a billion.
     """
 
@@ -165,7 +166,7 @@ def _families(sets: DataFrame, similarity: int) -> DataFrame:
         crowds = rows.groupBy("node").agg(F.count(F.lit(1)).alias("crowd"), F.min("id").alias("first")).where("crowd > 1")
         placed = cut_lineage(rows.join(splittable(crowds), "node"))
         small = placed.where(F.col("crowd") <= LEAF).select("id", "node").join(sketches, "id")
-        small = small.groupBy("node").agg(F.collect_list(F.struct("id", "n", "sketch")).alias("members"))
+        small = small.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "n", "sketch"))).alias("members"))
         found = small.select(F.explode(_maybe_similar(similarity)("members")).alias("link")).select("link.*")
         links = found if links is None else links.unionByName(found)
         rows = placed.where(F.col("crowd") > LEAF)
@@ -184,6 +185,7 @@ def _exact_links(size: int, similarity: int) -> Callable[[pa.Table], pa.Table]:
     """Compare all whole texts of a block and return links that hold its similar documents together."""
 
     def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")  # links lead to the smallest id, so different blocks agree
         ids, parts = table["id"].to_numpy(), []
         for column in table["text"].chunks:
             for texts in tx.steps(column):
