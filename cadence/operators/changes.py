@@ -11,6 +11,8 @@ by the feed, not by the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,18 @@ def _order_key() -> Column:
     return F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("id"))
 
 
-def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The listing table after applying every change; one row per listing that exists."""
+def merge_changes(listings: DataFrame, changes: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """The listing table after applying every change; one row per listing that exists.
+
+    Both tables hold ``number`` and the value ``columns``.
+    """
     ch = changes.select(
-        F.col("number").cast("bigint").alias("number"), "op", _order_key().alias("ok"), *VALUE_COLUMNS
+        F.col("number").cast("bigint").alias("number"), "op", _order_key().alias("ok"), *columns
     )
     resets = (
         ch.where(F.col("op").isin(INSERT, DELETE))
         .groupBy("number")
-        .agg(F.max(F.struct("ok", "op", *VALUE_COLUMNS)).alias("r"))
+        .agg(F.max(F.struct("ok", "op", *columns)).alias("r"))
     )
     upd = ch.where(F.col("op") == UPDATE).join(resets, "number", "left").where(
         F.col("r").isNull() | (F.col("ok") > F.col("r.ok"))
@@ -39,12 +44,12 @@ def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
     # Last non-NULL value of each column among the updates after the last reset.
     last_upd = upd.groupBy("number").agg(*[
         F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("ok"), F.col(c).alias("v")))).alias(f"u_{c}")
-        for c in VALUE_COLUMNS
+        for c in columns
     ])
     summary = resets.join(last_upd, "number", "full")
     # The table is read and shuffled once: a listing without changes meets no
     # summary and keeps its values.
-    base = listings.select(F.col("number").cast("bigint").alias("number"), F.lit(True).alias("_base"), *VALUE_COLUMNS)
+    base = listings.select(F.col("number").cast("bigint").alias("number"), F.lit(True).alias("_base"), *columns)
     j = base.join(summary, "number", "full")
     reset_op = F.col("r.op")
     exists = (
@@ -53,7 +58,7 @@ def merge_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.col("_base"), F.lit(False)))
     )
     out = [F.col("number")]
-    for c in VALUE_COLUMNS:
+    for c in columns:
         start = F.when(reset_op == INSERT, F.col(f"r.{c}")).otherwise(F.col(c))
         out.append(F.coalesce(F.col(f"u_{c}.v"), start).alias(c))
     return j.where(exists).select(*out)

@@ -525,11 +525,13 @@ SELECT u.*, (SELECT o.popularity FROM o WHERE o.track_id = u.track_id AND o.obse
 FROM u
 """
 
-LATEST_POPULARITY_UPSERT_SQL = f"""
-WITH l AS (
+LATEST_POPULARITY_SQL = f"""
   SELECT track_id, arg_max(popularity, (observed_at, snapshot_id)) AS p, max(observed_at) AS at
   FROM {_DEDUP} WHERE track_id IS NOT NULL AND popularity IS NOT NULL GROUP BY track_id
-)
+"""
+
+LATEST_POPULARITY_UPSERT_SQL = f"""
+WITH l AS ({LATEST_POPULARITY_SQL})
 SELECT t.number::BIGINT AS number, t.track_id, CASE WHEN l.at IS NOT NULL THEN l.p ELSE t.popularity END AS popularity,
        t.popularity AS previous_popularity, l.at AS popularity_observed_at
 FROM track_listings t LEFT JOIN l ON t.track_id = l.track_id

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cadence.operators import changes as CH
 from cadence.operators import snapshots as S
+from cadence.operators.refresh import compare_verdicts, refresh_catalog
 from cadence.operators.timeline import genre_timeline
-from cadence.session import run_folder, work_root
-from cadence.sources.sinks import publish_table, write_table
+from cadence.plans.suite import report_plans
+from cadence.session import job_folder, run_folder, work_root
+from cadence.sources.sinks import commit_tables, publish_table, write_report, write_table
 from cadence.sources.tables import changes, listings, snapshots
 
 
@@ -43,3 +45,17 @@ def latest_popularity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_catalog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and mean popularity of each genre at the end of every day of the change feed."""
     return genre_timeline(listings(spark, data_dir), changes(spark, data_dir))
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply listing changes and newest popularity together and publish the catalog, replacing its last version in one commit."""
+    fresh = refresh_catalog(listings(spark, data_dir), changes(spark, data_dir), snapshots(spark, data_dir))
+    return commit_tables(spark, {"listings": fresh}, job_folder(spark, "catalog", data_dir))["listings"]
+
+
+def findings_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the catalog, write the eight analysis reports for it, and show which verdicts differ from before."""
+    fresh, folder = catalog_refresh(spark, data_dir), run_folder(spark, "findings_after_refresh")
+    for name, result, bounded in report_plans(fresh):
+        write_report(result, f"{folder}/{name}", single_file=bounded)
+    return compare_verdicts(listings(spark, data_dir), fresh)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import snapshots as S
+from cadence.operators.charts import weekly_charts
+from cadence.session import job_folder
+from cadence.sources.sinks import commit_tables
 from cadence.sources.tables import changes, listings, snapshots
 
 
@@ -68,3 +71,12 @@ def genre_stream_vs_catalog_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 def genre_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.genre_daily_plays(snapshots(spark, data_dir), listings(spark, data_dir))
+
+
+def weekly_market_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hundred most played tracks of every market and week.
+
+    Calling it again after late observations arrived publishes corrected charts in one commit.
+    """
+    charts = weekly_charts(snapshots(spark, data_dir), listings(spark, data_dir), k=100)
+    return commit_tables(spark, {"charts": charts}, job_folder(spark, "weekly_market_charts", data_dir))["charts"]
