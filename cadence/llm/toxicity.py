@@ -2,8 +2,9 @@
 
 A text is the counts of its hashed character n-grams, damped by a logarithm.
 Each n-gram carries the log ratio of its smoothed frequency in toxic and in
-clean training texts, and a logistic classifier learns how much weight each
-scaled n-gram deserves.
+clean training texts, drawn towards zero where few texts speak for it, and a
+logistic classifier learns how much weight each scaled n-gram deserves.  Every
+n-gram counts, however rare.
 
 The ratios count every labelled training text.  The classifier's weights are
 fitted on a bounded random sample of them.
@@ -28,8 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BITS = 18
 SIZE = 5
-#: Standard errors by which an n-gram's frequency must differ between the classes.
-SIGNIFICANT = 4.0
+#: A ratio is halved where the classes differ by as many standard errors as the root of this.
+DOUBT = 16.0
 
 
 class ToxicityModel(NamedTuple):
@@ -39,13 +40,10 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def _ngrams(column: pa.Array, used: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct n-gram buckets of each text, only those in ``used`` if given: (texts, buckets, rows, damped counts)."""
+def _ngrams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct n-gram buckets of each text: (texts, buckets, rows, damped counts)."""
     for texts in tx.steps(column):
         bucket, row = tx.char_ngrams(tx.letters(tx.code_points(texts)), SIZE, BITS)
-        if used is not None:
-            keep = used[bucket]
-            bucket, row = bucket[keep], row[keep]
         pairs, times = np.unique((row.astype(np.int64) << BITS) + bucket, return_counts=True)
         yield len(texts), pairs & ((1 << BITS) - 1), pairs >> BITS, np.log1p(times)
 
@@ -54,13 +52,11 @@ def fit_toxicity(
     train: DataFrame,
     text: str = "text",
     label: str = "toxic",
-    sample_per_class: int = 4000,
-    features: int = 4096,
+    sample_per_class: int = 2000,
 ) -> ToxicityModel:
     """Learn from rows with a label of 0 or 1; NULL texts count as empty, other labels are ignored.
 
-    At most ``features`` n-gram buckets are kept, those that best separate the
-    classes by more than chance, and about ``sample_per_class`` random texts of each class fit their weights.
+    About ``sample_per_class`` random texts of each class fit the weights.
     With only one class present every score is that class's certainty, and
     without any labelled text every score is 0.
     """
@@ -87,34 +83,29 @@ def fit_toxicity(
     counts = counts[counts["bucket"] >= 0]
     bucket, seen = counts["bucket"].to_numpy(), counts[["clean", "toxic"]].to_numpy(float)
     share = (seen + 1) / (texts + 2)
-    ratio = np.log(share[:, 1] / share[:, 0])
     pooled = (seen.sum(axis=1) + 1) / (texts.sum() + 2)
-    gap = np.abs(share[:, 1] - share[:, 0]) / np.sqrt(pooled * (1 - pooled) * (1 / texts).sum() + 1e-12)
-    best = np.lexsort((bucket, -gap * np.abs(ratio)))[:features]
-    best = best[gap[best] >= SIGNIFICANT]
-    column = np.full(1 << BITS, -1)
-    column[bucket[best]] = np.arange(len(best))
+    gap = (share[:, 1] - share[:, 0]) ** 2 / (pooled * (1 - pooled) * (1 / texts).sum() + 1e-12)
+    scale = np.zeros(1 << BITS)
+    scale[bucket] = np.log(share[:, 1] / share[:, 0]) * gap / (gap + DOUBT)
 
     def design(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             y, lo = batch.column(1).to_numpy(), 0
-            for n, found, row, value in _ngrams(batch.column(0), column >= 0):
+            for n, found, row, value in _ngrams(batch.column(0)):
                 ends = np.searchsorted(row, np.arange(n + 1))
                 ends = pa.array(ends, pa.int32())
-                at = pa.ListArray.from_arrays(ends, pa.array(column[found], pa.int32()))
-                yield pa.record_batch({"y": pa.array(y[lo : lo + n], pa.int32()), "at": at, "value": pa.ListArray.from_arrays(ends, pa.array(value))})
+                at = pa.ListArray.from_arrays(ends, pa.array(found, pa.int32()))
+                yield pa.record_batch({"y": pa.array(y[lo : lo + n], pa.int32()), "at": at, "value": pa.ListArray.from_arrays(ends, pa.array(value, pa.float32()))})
                 lo += n
 
     fractions = {k: min(1.0, sample_per_class / int(n)) for k, n in enumerate(texts)}
-    sample = labelled.sampleBy("y", fractions, seed=5).mapInArrow(design, "y int, at array<int>, value array<double>").toArrow()
+    sample = labelled.sampleBy("y", fractions, seed=5).mapInArrow(design, "y int, at array<int>, value array<float>").toArrow()
     lists = sample["at"].combine_chunks()
     rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
     cols = lists.flatten().to_numpy()
-    scaled = ratio[best]
-    w, bias = fit_logistic(rows, cols, scaled[cols] * sample["value"].combine_chunks().flatten().to_numpy(), sample["y"].to_numpy().astype(float), len(best))
-    weights = np.zeros(1 << BITS)
-    weights[bucket[best]] = w * scaled
-    return ToxicityModel(weights, bias)
+    values = scale[cols] * sample["value"].combine_chunks().flatten().to_numpy()
+    w, bias = fit_logistic(rows, cols, values, sample["y"].to_numpy().astype(float), 1 << BITS, penalty=1e-3, batch=256)
+    return ToxicityModel(w * scale, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -129,10 +120,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias = shared.value
-        used = weights != 0
         for column in columns:
             parts = [np.zeros(0)]
-            for n, bucket, row, value in _ngrams(column, used):
+            for n, bucket, row, value in _ngrams(column):
                 parts.append(sigmoid(np.bincount(row, weights[bucket] * value, n) + bias))
             yield pa.array(np.concatenate(parts))
 

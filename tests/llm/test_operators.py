@@ -94,6 +94,21 @@ def test_toxicity(spark, docs):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(table.limit(0))).where("predicted = 1").count() == 0
 
 
+def test_toxicity_from_few_texts_and_of_rare_words(spark):
+    """Made-up insults: one per toxic text, the second a rare one."""
+    rng = np.random.default_rng(9)
+
+    def rows(insults, n):
+        texts = [" ".join(rng.permutation([*rng.permutation(ENGLISH.split())[:15], *([word] if word else [])])) for word in insults for _ in range(n)]
+        return spark.createDataFrame([(i, text, int(insults[i // n] != "")) for i, text in enumerate(texts)], "doc_id int, text string, toxic int")
+
+    few = toxicity.fit_toxicity(rows(["", "grumblehead"], 10))
+    assert toxicity.score_toxicity(rows(["", "grumblehead"], 30), few).where("toxic <> predicted").count() <= 3
+    common, rare = rows(["", "", "", "grumblehead"], 100), rows(["wobblesnout"], 6)
+    model = toxicity.fit_toxicity(common.unionByName(rare))
+    assert toxicity.score_toxicity(rows(["wobblesnout"], 20), model).where("predicted = 1").count() >= 18
+
+
 def test_quality_statistics(docs):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     for r in quality_rules.text_statistics(docs).collect():
