@@ -101,9 +101,9 @@ def fit_toxicity(
     fractions = {k: min(1.0, sample_per_class / int(n)) for k, n in enumerate(texts)}
     sample = labelled.sampleBy("y", fractions, seed=5).mapInArrow(design, "y int, at array<int>, value array<float>").toArrow()
     lists = sample["at"].combine_chunks()
-    rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     cols = lists.flatten().to_numpy()
-    values = scale[cols] * sample["value"].combine_chunks().flatten().to_numpy()
+    values = scale.astype(np.float32)[cols] * sample["value"].combine_chunks().flatten().to_numpy()
     w, bias = fit_logistic(rows, cols, values, sample["y"].to_numpy().astype(float), 1 << BITS, penalty=1e-3, batch=256)
     return ToxicityModel(w * scale, bias)
 
