@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators.deliveries import update_current_catalog
+from cadence.operators.drift import feed_drift
 from cadence.session import job_folder, run_folder
 from cadence.sources import feed as FD
 from cadence.sources.sinks import write_table
@@ -50,6 +51,11 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.file_audit(feed(spark, data_dir))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every delivered file from the whole feed, column by column."""
+    return feed_drift(FD.typed_load(feed(spark, data_dir)))
+
+
 def current_catalog_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid record of each track and genre, kept in a table that later files update."""
     return update_current_catalog(feed(spark, data_dir), job_folder(spark, "current_catalog", data_dir))
