@@ -182,13 +182,14 @@ def _lower_table() -> np.ndarray:
     return np.array([ord(c) if len(c := chr(i).lower()) == 1 else i for i in range(0xD800)], np.uint32)
 
 
-def code_points(texts: Texts) -> Texts:
-    """The same texts as lower-case code points instead of bytes."""
-    table = per_worker("lower", _lower_table)
+def code_points(texts: Texts, lower: bool = True) -> Texts:
+    """The same texts as code points instead of bytes, in lower case unless told otherwise."""
     points = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     starts = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
-    small = points < len(table)
-    points = np.where(small, table[np.where(small, points, 0)], points)
+    if lower:
+        table = per_worker("lower", _lower_table)
+        small = points < len(table)
+        points = np.where(small, table[np.where(small, points, 0)], points)
     return Texts(points, starts[texts.offsets])
 
 

@@ -8,6 +8,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import corpus_pipeline
 import numpy as np
@@ -123,10 +124,61 @@ def test_quality_statistics(docs):
         assert tuple(r["stats"]) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), repeats, len(covered))
 
 
-def test_ngram_model_sums_to_one(docs):
+def plain_ngram_model(texts):
+    """Modified Kneser-Ney probabilities by recursion over plain counts."""
+    size = quality_rules.ORDER
+    counts = {size: Counter()}
+    for text in texts:
+        padded = " " * (size - 1) + text
+        counts[size].update(padded[i : i + size] for i in range(len(text)))
+    for k in range(size - 1, 0, -1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])
+    taken = {k: [0, *quality_rules.discounts([sum(n == t for n in c.values()) for t in (1, 2, 3, 4)])] for k, c in counts.items()}
+
+    def probability(gram, alphabet):
+        if not gram:
+            return 1 / (alphabet + 1)
+        k, shorter = len(gram), probability(gram[1:], alphabet)
+        after = [n for other, n in counts[k].items() if other[:-1] == gram[:-1]]
+        if not after:
+            return shorter
+        n = counts[k][gram]
+        return (n - taken[k][min(n, 3)] + sum(taken[k][min(x, 3)] for x in after) * shorter) / sum(after)
+
+    return probability
+
+
+def test_perplexity_equals_a_plain_model_of_the_other_half(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(ENGLISH.split(), rng.integers(1, 9))) for _ in range(30)] + ["", "漢字 😀", "a", "a"]
+    halves = [[t for t in texts if zlib.crc32(t.encode()) & 1 == h] for h in (0, 1)]
+    models, alphabet = [plain_ngram_model(half) for half in halves], len(set("".join(texts)) | {" "})
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "doc_id int, text string")
     model = quality_rules.fit_ngrams(docs)
-    for context in (0, 7 << 6 | 8, 63 << 6 | 63):
-        assert abs(np.exp(quality_rules.log_probability(model, (context << 6) + np.arange(64))).sum() - 1) < 1e-6
+    shared = {r["doc_id"]: r["log_perplexity"] for r in quality_rules.score_perplexity(docs, model).collect()}
+    joined = {r["doc_id"]: r["log_perplexity"] for r in quality_rules.score_perplexity(docs, model, max_shared=0).collect()}
+    for i, text in enumerate([*texts, ""]):
+        other, padded = models[1 - (zlib.crc32(text.encode()) & 1)], "    " + text
+        want = -np.mean([np.log(other(padded[k : k + 5], alphabet)) for k in range(len(text))] or [0.0])
+        assert shared[i] == pytest.approx(want, abs=1e-5)
+        assert joined[i] == pytest.approx(want, abs=1e-5)
+
+
+def test_quality_rules_reject_noise_and_keep_prose(spark, docs):
+    rng = np.random.default_rng(6)
+    chinese = "今天天气很好我们一起去公园散步看见许多花开了孩子们在草地上跑来跑去老人坐在树下喝茶聊天"
+
+    chinese = [chinese[k : k + 3] for k in range(len(chinese) - 2)]
+
+    def scrambled(text):
+        letters = iter(rng.permutation(list(text.replace(" ", ""))))
+        return "".join(" " if c == " " else next(letters) for c in text)
+
+    rows = [(i, " ".join(rng.choice(words, 200)), lang) for i, (words, lang) in enumerate([(ENGLISH.split(), "en"), (chinese, "zh")] * 150)]
+    rows += [(900 + i, scrambled(text), lang) for i, text, lang in rows[:4]]
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {900, 901, 902, 903}
     assert quality_rules.apply_quality_rules(docs).count() == docs.count()
     assert quality_rules.apply_quality_rules(docs.limit(0)).count() == 0
 
