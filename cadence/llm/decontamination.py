@@ -4,7 +4,7 @@ Every three-word n-gram of a test item is a seed, however common it is: in an
 edited copy any of them may be the only one left.  Wherever a document holds a
 seed, the item is aligned with the surrounding passage by Smith-Waterman over
 words, so copies with replaced, added or missing words are scored as well as
-exact ones.
+exact ones.  Items too short for a seed count where they make up a whole line.
 
 Test items are sent to the executors in blocks of bounded size; any number of
 blocks is applied in one pass over the documents.
@@ -34,24 +34,51 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 class Items(NamedTuple):
-    """Words of a block of test items, and their n-grams by key: item and position of each."""
+    """Words of a block of test items, their n-grams by key (item and position of each), and the items too short for one."""
 
     keys: np.ndarray
     starts: np.ndarray
     seeds: np.ndarray
     seed_item: np.ndarray
     seed_at: np.ndarray
+    short: np.ndarray
+    short_item: np.ndarray
+
+
+def _short_runs(w: tx.Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and first words of those runs of words, beginning at ``starts``, that are shorter than a seed."""
+    keys, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for size in range(1, SEED_WORDS):
+        first = starts[np.diff(starts, append=len(w.key)) == size]
+        key, at = tx.windows(w, size)
+        keys.append(key[np.searchsorted(at, first)])
+        firsts.append(first)
+    return np.concatenate(keys), np.concatenate(firsts)
 
 
 def index_items(texts: list[str]) -> Items:
-    """All n-grams of the items, sorted by key."""
+    """All n-grams of the items and all short items, sorted by key."""
     parts = list(tx.steps(pa.array(texts, pa.string()), max_rows=len(texts), max_bytes=1 << 62))
     w = tx.words(parts[0], lower=True)
     seeds, at = tx.windows(w, SEED_WORDS)
     starts = np.searchsorted(w.row, np.arange(len(texts) + 1))
     order = np.argsort(seeds, kind="stable")
     item = w.row[at][order]
-    return Items(w.key, starts, seeds[order], item, at[order] - starts[item])
+    short, first = _short_runs(w, np.unique(starts[starts < len(w.key)]))
+    by_key = np.argsort(short, kind="stable")
+    return Items(w.key, starts, seeds[order], item, at[order] - starts[item], short[by_key], w.row[first][by_key])
+
+
+def _short_lines(texts: tx.Texts, w: tx.Words, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, item, 1.0) of every short item that is a whole line of a text."""
+    line = np.cumsum(texts.data == 10)[w.start]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (w.row[1:] != w.row[:-1])
+    keys, first = _short_runs(w, np.flatnonzero(new))
+    low = np.searchsorted(items.short, keys)
+    times = np.searchsorted(items.short, keys, "right") - low
+    pick = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return w.row[np.repeat(first, times)], items.short_item[pick], np.ones(len(pick))
 
 
 def _hits(keys: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -95,6 +122,8 @@ def _matches(texts: tx.Texts, items: Items, least: float) -> tuple[np.ndarray, n
     part = np.cumsum(high - low) // PLACES
     cuts = np.flatnonzero(np.diff(part)) + 1
     found = [_aligned(w, items, *some, least) for some in zip(*(np.split(x, cuts) for x in (at[hit], low, high)), strict=True)]
+    if len(items.short):
+        found.append(_short_lines(texts, w, items))
     row, item, score = (np.concatenate(x) for x in zip(*found, strict=True))
     best = np.lexsort((-score, item, row))
     row, item, score = row[best], item[best], score[best]
@@ -134,9 +163,9 @@ def find_benchmark_passages(
 
     The score is the best alignment's share of the score of an exact copy.
     An edited copy is found if three of its words in a row are unchanged.
-    NULL texts hold nothing; items of under three words are not searched, as
-    such phrases occur by chance.  Repeated items each count.  An existing
-    ``leaks`` column is replaced.
+    Items of one or two words occur by chance within sentences, so they count
+    only as a whole line.  NULL texts and items without a word match nothing.
+    Repeated items each count.  An existing ``leaks`` column is replaced.
     """
     tx.bounded_batches(docs.sparkSession)
     kind = f"array<struct<item_id:{benchmark.schema[item_id].dataType.simpleString()},score:double>>"

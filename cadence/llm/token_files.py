@@ -35,6 +35,8 @@ from cadence.session import cut_lineage, run_folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 256
+#: Ids packed at once, a multiple of the block.
+STEP = 1 << 20
 #: Share of a block's differences that fit its packed width, in percent.
 FITTING = 90
 #: Encoded text parts kept in each worker before it starts afresh.
@@ -65,8 +67,8 @@ def _unpack(words: np.ndarray, width: int) -> np.ndarray:
     return (out & np.uint64((1 << width) - 1)).T.astype(np.uint32)
 
 
-def encode_blocks(ids: np.ndarray) -> bytes:
-    """File content for a row of ids from 0 to 2**32 - 1."""
+def encode_blocks(ids: np.ndarray) -> list[bytes]:
+    """The blocks that hold a row of ids from 0 to 2**32 - 1; only the last may be filled up."""
     n = len(ids)
     padded = np.append(ids, np.full(-n % BLOCK, ids[-1] if n else 0)).astype(np.uint32).reshape(-1, BLOCK)
     least = padded.min(axis=1, keepdims=True) if n else np.zeros((0, 1), np.uint32)
@@ -86,8 +88,37 @@ def encode_blocks(ids: np.ndarray) -> bytes:
             patch = slice(first[k], first[k + 1])
             head = int(least[k, 0]).to_bytes(4, "little") + bytes((width, counts[k]))
             blocks[k] = head + words.tobytes() + positions[patch].tobytes() + patches[patch].tobytes()
-    starts = np.cumsum([0, *map(len, blocks)]).astype("<u8")
-    return b"".join(blocks) + starts.tobytes() + n.to_bytes(8, "little")
+    return blocks
+
+
+class TokenWriter:
+    """Writes ids to one file, block by block as they fill; memory holds one step of ids and a number for each block."""
+
+    def __init__(self, out: pa.NativeFile):
+        self.out, self.n = out, 0
+        self.waiting: list[np.ndarray] = []
+        self.n_waiting = 0
+        self.sizes = [np.zeros(1, np.int64)]
+
+    def write(self, ids: np.ndarray) -> None:
+        self.waiting.append(ids)
+        self.n_waiting += len(ids)
+        self.n += len(ids)
+        if self.n_waiting >= STEP:
+            self._flush(self.n_waiting // BLOCK * BLOCK)
+
+    def _flush(self, count: int) -> None:
+        ids = np.concatenate([np.zeros(0, np.uint32), *self.waiting])
+        for k in range(0, count, STEP):
+            blocks = encode_blocks(ids[k : min(k + STEP, count)])
+            self.out.write(b"".join(blocks))
+            self.sizes.append(np.array([len(block) for block in blocks]))
+        self.waiting, self.n_waiting = [ids[count:].copy()], len(ids) - count
+
+    def finish(self) -> None:
+        """Write what is left, and the index."""
+        self._flush(self.n_waiting)
+        self.out.write(np.cumsum(np.concatenate(self.sizes)).astype("<u8").tobytes() + self.n.to_bytes(8, "little"))
 
 
 class TokenFile:
@@ -192,24 +223,24 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tx.per_worker(("word encoder", tokenizer), lambda: WordEncoder(tokenizer))
-        ids, keys = [], []
-        for batch in batches:
-            keys.append(batch.column(0))
-            ids += [np.append(x, np.uint32(end_id)) for x in encoder.encode(batch.column(1).to_pylist())]
-        if not ids:
+        batch = next(batches, None)
+        if batch is None:
             return
         system, root = _file_system(folder)
         system.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"part-{part:05d}-{uuid.uuid4().hex}.tokens"
         with system.open_output_stream(f"{root}/{name}") as out:
-            out.write(encode_blocks(np.concatenate(ids)))
-        counts = np.array([len(x) for x in ids])
-        first, done = np.cumsum(counts) - counts, 0
-        for key in keys:
-            own = slice(done, done + len(key))
-            done += len(key)
-            yield pa.record_batch({"doc_id": key, "part": np.full(len(key), part), "first": first[own], "n_tokens": counts[own], "path": [f"{folder}/{name}"] * len(key)})
+            file = TokenWriter(out)
+            for batch in chain([batch], batches):
+                first = []
+                for ids in encoder.encode(batch.column(1).to_pylist()):
+                    first.append(file.n)
+                    file.write(np.append(ids, np.uint32(end_id)))
+                counts = np.diff(first, append=file.n)
+                size = len(first)
+                yield pa.record_batch({"doc_id": batch.column(0), "part": np.full(size, part), "first": np.array(first, np.int64), "n_tokens": counts, "path": [f"{folder}/{name}"] * size})
+            file.finish()
 
     kind = docs.schema[doc_id].dataType.simpleString()
     ordered = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(text).alias("tie"))

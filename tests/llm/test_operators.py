@@ -229,6 +229,14 @@ def test_decontamination(spark, docs):
     assert decontamination.find_benchmark_passages(table, items.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_short_benchmark_items_match_whole_lines(spark):
+    items = spark.createDataFrame([(1, "Name it!"), (2, "Why?"), (3, " "), (4, "name  it!"), (5, ENGLISH)], "item_id int, text string")
+    texts = [f"{GERMAN}\n name it!\nmore", "Please name it! Then ask why? Twice.", "WHY?", "name\nit!", "why?\n\nName it!", None, ""]
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), items)
+    leaks = {r["doc_id"]: [(x["item_id"], x["score"]) for x in r["leaks"]] for r in found.collect()}
+    assert {i: sorted(x) for i, x in leaks.items() if x} == {0: [(1, 1.0), (4, 1.0)], 2: [(2, 1.0)], 4: [(1, 1.0), (2, 1.0), (4, 1.0)]}
+
+
 def test_decontamination_finds_copies_with_most_ngrams_broken(spark):
     words = ENGLISH.split()[:18]
     edited = " ".join(f"other{i}" if i % 6 == 2 else word for i, word in enumerate(words))  # one word in six replaced
@@ -251,12 +259,18 @@ def test_pipeline_tokens_give_the_text_back(spark, docs):
     assert sorted(r["decoded_sha256"] for r in corpus_pipeline.tokenize(spark, texts, "").collect()) == want
 
 
-def test_token_blocks():
+def test_token_blocks(monkeypatch):
+    monkeypatch.setattr(token_files, "STEP", 2 * token_files.BLOCK)
     rng = np.random.default_rng(3)
     for n in (0, 1, 256, 1000):
         for top in (1, 300, 2**32):
             ids = np.where(rng.random(n) < 0.03, top - 1, rng.integers(0, min(top, 5000), n)).astype(np.uint32)
-            file = token_files.TokenFile(pa.BufferReader(token_files.encode_blocks(ids)))
+            out = pa.BufferOutputStream()
+            writer = token_files.TokenWriter(out)
+            for some in np.array_split(ids, 7):
+                writer.write(some)
+            writer.finish()
+            file = token_files.TokenFile(pa.BufferReader(out.getvalue()))
             assert (file.read(0, n) == ids).all() and (file.read(n // 3, n // 2) == ids[n // 3 : n // 3 + n // 2]).all()
 
 
