@@ -40,6 +40,8 @@ def votes(text: str | Column = "text") -> Column:
     body = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     exclaimed = (F.length(body) - F.length(F.replace(body, F.lit("!")))) / words
     stops = (F.length(body) - F.length(F.replace(body, F.lit(".")))) / words
+    mark_runs = F.regexp_count(body, F.lit(r"([^\s\p{L}\p{N}.])\1\1"))  # the same mark three times, as in ***
+    bare_marks = F.regexp_count(body, F.lit(r"(^|\s)[^\s\p{L}\p{N}]+(?=\s|$)"))  # words without a letter or digit
     never = F.lit(False)
     opinions = [  # (good, bad)
         (F.col("stats.n_words") >= 100, F.col("stats.n_words") < 15),
@@ -49,6 +51,8 @@ def votes(text: str | Column = "text") -> Column:
         (length.between(3.5, 10), (length < 2) | (length > 20)),
         (never, exclaimed > 0.2),
         (stops.between(0.02, 0.3), never),
+        (mark_runs == 0, mark_runs > 0.1 * words),
+        (bare_marks <= 0.05 * words, bare_marks > 0.2 * words),
     ]
     return F.concat(*[F.when(bad, "-").when(good, "+").otherwise(".") for good, bad in opinions])
 
