@@ -77,6 +77,21 @@ def popularity_regression(df: DataFrame) -> DataFrame:
     )
 
 
+def explicit_model() -> Pipeline:
+    """Logistic model of the explicit flag.
+
+    The regression standardises the features itself.  A scaler before it would
+    centre the genre indicators and so turn each row's few entries into a full
+    vector, as long as there are genres.
+    """
+    imputer, imputed = _numeric_stages(list(MODEL_NUMERIC_FEATURES))
+    return Pipeline(stages=[
+        imputer, *_genre_stages(),
+        VectorAssembler(inputCols=imputed + ["_genre_vec"], outputCol="_features"),
+        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=100, regParam=1e-4),
+    ])
+
+
 def explicit_classifier(df: DataFrame) -> DataFrame:
     """Held-out area under the ROC curve of a logistic model of the explicit flag."""
     cols = list(MODEL_NUMERIC_FEATURES)
@@ -85,14 +100,7 @@ def explicit_classifier(df: DataFrame) -> DataFrame:
     ).withColumn("_label", F.col("explicit").cast("double"))
     train = rows.where(~is_test_row(F.col("track_id")))
     test = rows.where(is_test_row(F.col("track_id")))
-    imputer, imputed = _numeric_stages(cols)
-    pipe = Pipeline(stages=[
-        imputer, *_genre_stages(),
-        VectorAssembler(inputCols=imputed + ["_genre_vec"], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True),
-        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=100, regParam=1e-4),
-    ])
-    scored = pipe.fit(train).transform(test)
+    scored = explicit_model().fit(train).transform(test)
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="_label", metricName="areaUnderROC", numBins=0
     ).evaluate(scored)

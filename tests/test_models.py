@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from cadence.operators import approx, catalog, learning
+from cadence.schema import MODEL_NUMERIC_FEATURES
 from cadence.sources.tables import listings
 
 
@@ -123,3 +125,13 @@ def test_near_duplicates_and_variants(spark, data_root, folder):
     got_v = {r["normalized_name"]: (list(r["variants"]), r["occurrences"])
              for r in catalog.artist_name_variants(listings(spark, d)).collect()}
     assert got_v == want_v
+
+
+def test_explicit_model_keeps_genre_indicators_sparse(spark):
+    genres = [f"genre {k:03d}" for k in range(200)]  # made-up labels: a full vector would hold an entry for each
+    rows = [(g, k % 3 == 0, *[float(k + i) for i in range(len(MODEL_NUMERIC_FEATURES))]) for k, g in enumerate(genres)]
+    df = spark.createDataFrame(rows, ["track_genre", "explicit", *MODEL_NUMERIC_FEATURES])
+    train = learning._prepared(df, list(MODEL_NUMERIC_FEATURES)).withColumn("_label", F.col("explicit").cast("double"))
+    held = learning.explicit_model().fit(train).transform(train).select("_features").collect()
+    assert max(r["_features"].toArray().size for r in held) > 200
+    assert all(isinstance(r["_features"], SparseVector) for r in held)
