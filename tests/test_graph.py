@@ -80,6 +80,16 @@ def test_pagerank(spark, case):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_needs_few_steps(spark, data_root):
+    context = spark.sparkContext
+    context.setJobGroup("ranking", "count the jobs of a ranking")
+    try:
+        graph.pagerank(listings(spark, os.path.join(data_root, "sf0.001"))).collect()
+        assert len(context.statusTracker().getJobIdsForGroup("ranking")) < 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_hops(spark, case):
     d, credits = case
     count = defaultdict(int)
