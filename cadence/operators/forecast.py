@@ -66,7 +66,7 @@ def learn_pull(daily: DataFrame, start: datetime.date) -> float:
 
 def forecast_errors(daily: DataFrame, start: datetime.date | None, pull: float) -> DataFrame:
     """One row: tracks and points of the test period, and the mean absolute errors of the forecast and of the last value."""
-    points = _ahead(daily, start or datetime.date.min)
+    points = _ahead(daily, start or datetime.date(1970, 1, 1))  # no start: no days to test
     return points.agg(
         F.count_distinct("track_id").alias("tracks"), F.count(F.lit(1)).alias("test_points"),
         F.avg(F.abs(F.col("popularity") - forecast(pull))).alias("model_mae"),
