@@ -46,3 +46,18 @@ def test_recall_and_distances(spark, data_root, folder):
         recalls.append((len(hit & truth) + min(need, len(hit & ties))) / 10)
         assert [f["rank"] for f in sorted(found, key=lambda f: f["rank"])] == list(range(1, len(found) + 1))
     assert np.mean(recalls) >= 0.9, np.mean(recalls)
+
+
+def test_only_tracks_are_shuffled(spark, sf0001):
+    """Once to find each track's listing and once to its regions; candidates stay in their task."""
+    plan = neighbors.audio_neighbors(listings(spark, sf0001))._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert plan.count("Exchange ") == 2
+
+
+def test_splits_between_regions_keep_neighbours(spark, sf001, monkeypatch):
+    monkeypatch.setattr(neighbors, "REGION", 1_000)
+    found = neighbors.audio_neighbors(listings(spark, sf001)).collect()
+    monkeypatch.undo()
+    best = {(r["track_id"], r["rank"]): r["distance"] for r in neighbors.audio_neighbors(listings(spark, sf001)).collect()}
+    assert {(r["track_id"], r["rank"]) for r in found} == set(best)
+    assert np.mean([r["distance"] <= best[r["track_id"], r["rank"]] + 1e-12 for r in found]) > 0.8
