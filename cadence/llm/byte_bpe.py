@@ -20,6 +20,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that each memo of a worker takes before the oldest ones go.
 REMEMBERED = 100_000
+#: Bytes of text that are encoded at once.
+STEP_BYTES = 1 << 20
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -163,20 +166,30 @@ class ByteBpe:
             return None
         return tuple(chain.from_iterable(map(self.pieces.__getitem__, self.find(part if words is not part else " " + part))))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text.
+    def _encode_whole(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self.pieces.__getitem__, self.find(text))))
+
+    def encode(self, column: pa.Array) -> pa.ListArray:
+        """Token ids of each text in a column without NULLs.
 
         A single space or line break between two other characters always begins
-        a new piece, so the text is cut there first and each distinct part is
+        a new piece, so texts are cut there first and each distinct part is
         encoded once.
         """
-        head, *rest = text.replace("\n", " \n").split(" ")
-        parts = list(map(self.parts.__getitem__, rest))
-        if None in parts or not head or head[-1].isspace():
-            parts = map(self.pieces.__getitem__, self.find(text))
-        else:
-            parts = chain([self.pieces[piece] for piece in self.find(head)], parts)
-        return np.fromiter(chain.from_iterable(parts), np.int32)
+        distinct, codes, offsets = tx.parts(pc.replace_substring(column, "\n", " \n"))
+        rows = list(map(self.parts.__getitem__, distinct))
+        open_ends = np.fromiter((row is None for row in rows), bool, len(rows))
+        # No space precedes a text's first part, which is encoded for itself, or with all others if white space runs on.
+        codes, first = codes.copy(), offsets[:-1]
+        heads = [distinct[code] for code in codes[first]]
+        codes[first] = len(rows) + np.arange(len(heads))
+        joined = np.append(open_ends, [not head or head[-1].isspace() for head in heads])[codes]
+        whole = np.logical_or.reduceat(joined, first) if len(heads) else joined
+        codes[np.repeat(whole, np.diff(offsets))] = len(rows) + len(heads)
+        codes[first] = len(rows) + np.arange(len(heads))
+        texts = [column[i].as_py() if all_ else head for i, (head, all_) in enumerate(zip(heads, whole.tolist()))]
+        rows = [row or () for row in rows] + [self._encode_whole(text) for text in texts] + [()]
+        return tx.join_rows(rows, codes, offsets)
 
 
 def _from_file(path: str, make: Callable[[bytes], object]) -> object:
@@ -189,6 +202,17 @@ def _from_file(path: str, make: Callable[[bytes], object]) -> object:
     return tx.per_worker((make.__name__, path), load)
 
 
+def _steps(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A few texts at a time, so that neither a worker nor Spark holds the tokens of a whole batch; NULL reads as empty."""
+    for column in columns:
+        yield from tx.slices(pc.fill_null(column, ""), STEP_BYTES)
+
+
+def _decoded(tokens: dict[int, bytes], ids: pa.ListArray) -> pa.Array:
+    """The bytes that each list of tokens stands for; none for NULL."""
+    return pa.array([join_tokens(tokens, value.values.to_numpy()) if value.is_valid else b"" for value in ids], pa.binary())
+
+
 def encode(docs: DataFrame, ranks: str | None = None, text: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of every text, without special tokens; none for NULL and empty texts.
 
@@ -201,10 +225,8 @@ def encode(docs: DataFrame, ranks: str | None = None, text: str = "text") -> Dat
     @F.arrow_udf("array<int>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _from_file(path, ByteBpe)
-        for column in columns:
-            ids = [codec.encode(value) if value else np.zeros(0, np.int32) for value in column.to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        for texts in _steps(columns):
+            yield codec.encode(texts)
 
     return docs.withColumn("ids", encoded(F.col(text)))
 
@@ -218,7 +240,7 @@ def decode(docs: DataFrame, ranks: str | None = None, ids: str = "ids") -> DataF
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _from_file(path, read_tokens)
         for column in columns:
-            yield pa.array([join_tokens(tokens, value.values.to_numpy()) if value.is_valid else b"" for value in column], pa.binary())
+            yield _decoded(tokens, column)
 
     return docs.withColumn("decoded", decoded(F.col(ids)))
 
@@ -231,10 +253,8 @@ def encode_and_decode(docs: DataFrame, ranks: str | None = None, text: str = "te
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
     def coded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _from_file(path, ByteBpe)
-        for column in columns:
-            ids = [codec.encode(value) if value else np.zeros(0, np.int32) for value in column.to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-            yield pa.StructArray.from_arrays([lists, pa.array([join_tokens(codec.tokens, value) for value in ids], pa.binary())], ["ids", "decoded"])
+        for texts in _steps(columns):
+            ids = codec.encode(texts)
+            yield pa.StructArray.from_arrays([ids, _decoded(codec.tokens, ids)], ["ids", "decoded"])
 
     return docs.withColumn("_coded", coded(F.col(text))).withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")

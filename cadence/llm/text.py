@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -109,6 +110,40 @@ def steps(column: pa.Array, max_rows: int = 4096, max_bytes: int = STEP_BYTES) -
         lo = hi
 
 
+def slices(column: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """Cut a text column into runs of whole texts of about ``max_bytes``, as Arrow columns."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
+    lo = 0
+    while lo < len(column):
+        hi = int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + max_bytes, "right"))
+        yield column.slice(lo, max(hi - lo, 1))
+        lo = max(hi, lo + 1)
+
+
+class Parts(NamedTuple):
+    """Texts cut at every space: text ``i`` has the parts ``distinct[codes[offsets[i]:offsets[i + 1]]]``, at least one."""
+
+    distinct: list[str]
+    codes: np.ndarray
+    offsets: np.ndarray
+
+
+def parts(column: pa.Array) -> Parts:
+    """Cut a text column without NULLs at every space, so that work on a part is done once however often it occurs."""
+    cut = pc.split_pattern(column, " ")
+    coded = cut.flatten().dictionary_encode()
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy(), dtype=np.int64)])
+    return Parts(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), offsets)
+
+
+def join_rows(rows: list[Sequence[int]], codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each text the numbers in ``rows`` of all its parts, in order; parts as in :class:`Parts`."""
+    ends = np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
+    flat = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1] if len(ends) else 0)
+    found = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(flat)).take(pa.array(codes))
+    return pa.ListArray.from_arrays(found.offsets.take(pa.array(offsets)), found.values)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
 

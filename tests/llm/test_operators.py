@@ -253,6 +253,19 @@ def test_byte_bpe(docs):
         assert r["ids"] == known.encode_ordinary(r["text"] or "") and r["decoded"].decode() == (r["text"] or "")
 
 
+def test_byte_bpe_encodes_a_few_texts_at_a_time(monkeypatch):
+    with open(byte_bpe.ranks_path(), "rb") as file:
+        content = file.read()
+    known = tiktoken.Encoding("ranks", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: r for r, t in byte_bpe.read_tokens(content).items()}, special_tokens={})
+    texts = ["", "one two. one two.", "\nfirst  two spaces", "ends ", "a\n\n b", "x\ny z,\nx", "\u00a0odd \u00a0space", None, "one", " "]
+    monkeypatch.setattr(byte_bpe, "STEP_BYTES", 8)
+    steps = list(byte_bpe._steps(iter([pa.array(texts, pa.string())])))
+    assert len(steps) >= 7
+    codec = byte_bpe.ByteBpe(content)
+    assert [ids for step in steps for ids in codec.encode(step).to_pylist()] == [known.encode_ordinary(text or "") for text in texts]
+    assert codec.encode(pa.array([text or "" for text in texts]).slice(1, 5)).to_pylist() == [known.encode_ordinary(text) for text in texts[1:6]]
+
+
 def test_pipeline_tokens_give_the_text_back(spark, docs):
     texts = docs.where("text is not null")
     want = sorted(hashlib.sha256(r["text"].encode()).hexdigest() for r in texts.collect())
