@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -39,8 +40,8 @@ BLOCK = 256
 STEP = 1 << 20
 #: Share of a block's differences that fit its packed width, in percent.
 FITTING = 90
-#: Encoded text parts kept in each worker before it starts afresh.
-REMEMBERED = 400_000
+#: Encoded text parts that a worker keeps before those not used since the last such moment go.
+REMEMBERED = 300_000
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -169,7 +170,9 @@ class WordEncoder:
         self.ids = list(range(self.tokenizer.get_vocab_size()))  # one object for each id, shared by all remembered parts
         ending = self.tokenizer.model.end_of_word_suffix
         self.last = {token for name, token in self.tokenizer.get_vocab().items() if ending and name.endswith(ending)}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, tuple[int, ...]] = {}
+        self.old: dict[str, tuple[int, ...]] = {}
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts; a full stop or comma after a letter or digit is a token of its own and goes separately."""
@@ -190,15 +193,25 @@ class WordEncoder:
         for part in marked:
             known[part] = known[part[:-1]] + known[part[-1]]
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text, without special tokens."""
-        for text in texts:
-            parts = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            if new := set(parts).difference(self.known):
-                self._learn(new)
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), np.uint32)
+    def encode(self, column: pa.Array) -> pa.ListArray:
+        """Ids of each text in a column without NULLs, without special tokens."""
+        lower = pc.ascii_lower(column)
+        for mark in self.special:  # in capitals it is ordinary text
+            lower = pc.if_else(pc.match_substring(lower, mark), column, lower)
+        found = tx.parts(pc.replace_substring(lower, "\n", " "))
+        if len(self.known) > REMEMBERED:
+            self.old, self.known = self.known, {}
+        known, old = self.known, self.old
+        new = set()
+        for part in found.distinct:
+            if part not in known:
+                if part in old:
+                    known[part] = old[part]
+                else:
+                    new.add(part)
+        if new:
+            self._learn(new)
+        return tx.join_rows(list(map(known.__getitem__, found.distinct)), found.codes, found.offsets)
 
 
 class TokenFiles(NamedTuple):
@@ -233,13 +246,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         with system.open_output_stream(f"{root}/{name}") as out:
             file = TokenWriter(out)
             for batch in chain([batch], batches):
-                first = []
-                for ids in encoder.encode(batch.column(1).to_pylist()):
-                    first.append(file.n)
-                    file.write(np.append(ids, np.uint32(end_id)))
-                counts = np.diff(first, append=file.n)
-                size = len(first)
-                yield pa.record_batch({"doc_id": batch.column(0), "part": np.full(size, part), "first": np.array(first, np.int64), "n_tokens": counts, "path": [f"{folder}/{name}"] * size})
+                ids = encoder.encode(batch.column(1))
+                ends, size = ids.offsets.to_numpy()[1:], len(ids)
+                counts = np.diff(ends, prepend=0).astype(np.int64) + 1
+                first = file.n + np.cumsum(counts) - counts
+                file.write(np.insert(ids.values.to_numpy().view(np.uint32), ends, np.uint32(end_id)))
+                yield pa.record_batch({"doc_id": batch.column(0), "part": np.full(size, part), "first": first, "n_tokens": counts, "path": [f"{folder}/{name}"] * size})
             file.finish()
 
     kind = docs.schema[doc_id].dataType.simpleString()

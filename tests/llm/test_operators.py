@@ -266,6 +266,18 @@ def test_byte_bpe_encodes_a_few_texts_at_a_time(monkeypatch):
     assert codec.encode(pa.array([text or "" for text in texts]).slice(1, 5)).to_pylist() == [known.encode_ordinary(text) for text in texts[1:6]]
 
 
+def test_word_encoder_encodes_each_part_once(monkeypatch):
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    texts = ["", "One two. one  two.\nOne", "<|endoftext|> End", "<|ENDOFTEXT|> End", "caf\u00e9 CAFE\u0301 3.14, it's", "one"]
+    known, encoder, learnt = Tokenizer.from_file(path), token_files.WordEncoder(path), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda parts: (learnt.extend(parts), learn(parts)))
+    monkeypatch.setattr(token_files, "REMEMBERED", 1)
+    for _ in range(3):  # parts in use outlast the bound
+        assert encoder.encode(pa.array(texts)).to_pylist() == [known.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(learnt) == len(set(learnt))
+
+
 def test_pipeline_tokens_give_the_text_back(spark, docs):
     texts = docs.where("text is not null")
     want = sorted(hashlib.sha256(r["text"].encode()).hexdigest() for r in texts.collect())
