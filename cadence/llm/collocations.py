@@ -18,7 +18,7 @@ so a line that is repeated all over the corpus is no hot spot.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,9 @@ STEP_BYTES = (2 << 20) - 2
 #: Bits of the filters that hold the frequent words and pairs; if there are very many, more rare ones pass as well.
 FILTER_BITS = 1 << 26
 
+#: Bits of a prefix's key: enough to keep nearly all prefixes apart, and cheap to shuffle.
+KEY_BITS = 40
+
 #: What a byte does: 0 belongs to a word, 1 separates words, 2 also ends a piece.
 _ROLE = np.zeros(256, np.uint8)
 _ROLE[list(b" \t")] = 1
@@ -90,13 +93,17 @@ class _Suffixes:
         return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(packed))
 
     def prefix(self, at: np.ndarray, size: int) -> np.ndarray:
-        """Keys of the first ``size`` words of the suffixes ``at`` (of as many as there are), with their language."""
+        """Keys of the first ``size`` words of the suffixes ``at`` (of as many as there are), with their language.
+
+        Keys have ``KEY_BITS``.  Prefixes that share one by chance are counted together, so a rare one may
+        pass for frequent; the trees tell them apart.
+        """
         key = self.lang[at].astype(np.uint64)
         for k in range(size):
             some = self.length[at] > k
             word = self.keys[self.word[np.minimum(at + k, len(self.word) - 1)]]
             key = tx.mix(key * np.uint64(0x100000001B3) + np.where(some, word, np.uint64(k)))
-        return key
+        return key >> np.uint64(64 - KEY_BITS)
 
 
 def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -148,11 +155,21 @@ def _lists(values: pa.Array, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
 
 
+def _packed(values: Iterable[bytes]) -> pa.Array:
+    return pa.array([pa.compress(value, codec="zstd", asbytes=True) for value in values], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, sizes: Iterable[int]) -> list[bytes]:
+    return [pa.decompress(value.as_buffer(), size, codec="zstd", asbytes=True) for value, size in zip(column, sizes, strict=True)]
+
+
 def _deal(docs: DataFrame, frequent: list[np.ndarray], heavy: list[np.ndarray], groups: int, depth: int) -> DataFrame:
     """Distinct suffixes of each batch of texts with their counts, a row for each language and group of prefixes.
 
-    ``suffix`` holds ``depth`` numbers for each suffix: places in ``words``
-    from 1, then zeros.  ``level`` is the length of the prefix it was dealt by.
+    ``suffix`` holds ``depth`` numbers for each suffix, first words first:
+    places in ``words`` from 1, then zeros.  ``words`` has a word on each line
+    and ``size`` bytes.  Both are compressed, since they are most of what is
+    shuffled.  ``level`` is the length of the prefix a suffix was dealt by.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,28 +200,33 @@ def _deal(docs: DataFrame, frequent: list[np.ndarray], heavy: list[np.ndarray],
             used, place = np.unique((row[:, None] * width + suffix)[suffix > 0], return_inverse=True)
             starts = np.searchsorted(used, np.arange(len(parts) + 1) * width)
             suffix[suffix > 0] = place + 1 - np.repeat(starts[row], (suffix > 0).sum(axis=1))
+            lines = pc.binary_join(_lists(found.words().take(pa.array(used % width - 1)).cast(pa.string()), starts[1:]), "\n")
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([names[x] for x in lang[parts // groups].tolist()], pa.string()),
                 "part": parts % groups,
-                "suffix": _lists(pa.array(suffix.ravel(), pa.int32()), ends * depth),
+                "suffix": _packed(suffix[a:b].T.astype("<i4").tobytes() for a, b in zip(first.tolist(), ends.tolist())),
                 "n": _lists(pa.array(n[own], pa.int32()), ends),
                 "level": _lists(pa.array(level[own]), ends),
-                "words": _lists(found.words().take(pa.array(used % width - 1)).cast(pa.string()), starts[1:]),
+                "words": _packed(line.as_buffer() for line in lines),
+                "size": pc.binary_length(lines),
             })
 
-    return docs.mapInArrow(deal, "lang string, part long, suffix array<int>, n array<int>, level array<int>, words array<string>")
+    return docs.mapInArrow(deal, "lang string, part long, suffix binary, n array<int>, level array<int>, words binary, size int")
 
 
 def _subtree(depth: int, least: int) -> Callable[[pa.Table], pa.Table]:
     """Build the tree of one group and return the counts of its phrases: ``(lang, phrase, words, n)``."""
 
     def build(table: pa.Table) -> pa.Table:
-        flat = {c: pa.concat_arrays([x.flatten() for x in table[c].chunks]) for c in ("suffix", "n", "level", "words")}
-        coded = flat["words"].dictionary_encode()
+        flat = {c: pa.concat_arrays([x.flatten() for x in table[c].chunks]) for c in ("n", "level")}
+        counts = pc.list_value_length(table["n"]).to_numpy().astype(np.int64)
+        words = pc.split_pattern(pa.array(_unpacked(table["words"], table["size"].to_pylist()), pa.binary()).cast(pa.string()), "\n")
+        coded = words.flatten().dictionary_encode()
         names, codes = coded.dictionary, coded.indices.to_numpy()
-        sizes = [pc.list_value_length(table[c]).to_numpy().astype(np.int64) for c in ("n", "words")]
-        shift = np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0])
-        local = flat["suffix"].to_numpy().reshape(-1, depth)
+        sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
+        shift = np.repeat(np.cumsum(sizes) - sizes, counts)
+        packed = _unpacked(table["suffix"], (4 * depth * counts).tolist())
+        local = np.concatenate([np.frombuffer(x, "<i4").reshape(depth, -1).T for x in packed])
         weight, level = flat["n"].to_numpy().astype(np.int64), flat["level"].to_numpy()
         node, live, path, out = np.zeros(len(local), np.int64), np.arange(len(local)), [], []
         for k in range(depth):

@@ -46,6 +46,15 @@ def test_collocations_equal_plain_counts(spark, data_root, folder):
     assert sorted(map(tuple, queries.phrase_collocations(spark, d).collect())) == plain_collocations(docs)
 
 
+def test_dealt_suffixes_are_smaller_than_their_texts(spark):
+    rng = np.random.default_rng(5)
+    rows = [(" ".join(f"word{k}" for k in np.minimum(rng.zipf(1.3, 400), 9000)), "en") for _ in range(500)]  # made up
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    dealt = collocations._deal(docs, [], [np.zeros(0, np.uint64)] * 2, 50, 4)
+    size = dealt.selectExpr("sum(length(words) + length(suffix))").first()[0]
+    assert size < sum(len(text) for text, _ in rows)
+
+
 def test_collocations_of_odd_rows_with_small_groups(spark):
     texts = ["New York is big. new york, NEW YORK! in new york city", "a a a a a a", "", None, ".,;", "x\ty  x y\vx y", "é ü é ü", "word" * 500]
     rows = [(i, t, lang) for i, t in enumerate(texts * 3) for lang in ("en", None, "und", "")]
