@@ -69,54 +69,68 @@ def _classes(model: MaskedModel, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return own, share, rare
 
 
-def _context(classes: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Classes around the words ``at``, one column per position; 0 beyond their text."""
-    near = at[:, None] + np.array(AROUND)
-    inside = (near >= 0) & (near < len(classes))
-    near = np.where(inside, near, 0)
-    return np.where(inside & (row[near] == row[at][:, None]), classes[near], 0)
+def _contexts(classes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Classes around every word, one column per position; 0 beyond its text."""
+    found = np.zeros((len(classes), len(AROUND)), np.int64)
+    for k, step in enumerate(AROUND):
+        own = slice(max(-step, 0), max(len(classes) - max(step, 0), 0))
+        near = slice(own.start + step, max(own.stop + step, 0))
+        if own.start < own.stop:
+            found[own, k] = np.where(row[near] == row[own], classes[near], 0)
+    return found
 
 
 def _hidden(rows: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Hidden values of each context, and a 1 that the output biases go with."""
     total = rows.take(context[:, 0], axis=0)
     for k in range(1, len(AROUND)):
         total += rows.take(k * CLASSES + context[:, k], axis=0)
-    return np.tanh(total[:, :HIDDEN])
+    np.tanh(total, out=total)
+    total[:, HIDDEN] = 1
+    return total
 
 
-def _logits(rows: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """Logits of all classes, shifted where their exponentials could overflow."""
+def _space(batch: int) -> np.ndarray:
+    """Room for the logits of a batch; fresh memory for each would cost more than the arithmetic."""
+    return np.empty((batch, CLASSES), np.float32)
+
+
+def _logits(rows: np.ndarray, hidden: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """Logits of all classes, in ``space``, shifted where their exponentials could overflow."""
     out = rows[len(AROUND) * CLASSES :]
-    logits = hidden @ out[:, :HIDDEN].T
-    logits += out[:, HIDDEN]
+    logits = np.matmul(hidden, out.T, out=space[: len(hidden)])
     if np.abs(out).sum(axis=1).max() > 80:  # hidden values lie between -1 and 1
         logits -= logits.max(axis=1, keepdims=True)
     return logits
 
 
-def _log_p(rows: np.ndarray, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _log_p(rows: np.ndarray, context: np.ndarray, target: np.ndarray, space: np.ndarray) -> np.ndarray:
     """Log probability of each target class in its context."""
-    logits = _logits(rows, _hidden(rows, context))
+    logits = _logits(rows, _hidden(rows, context), space)
     own = logits[np.arange(len(target)), target]
     return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
-def _train_step(rows: np.ndarray, memory: np.ndarray, context: np.ndarray, target: np.ndarray, rate: float) -> None:
+def _train_step(rows: np.ndarray, memory: np.ndarray, context: np.ndarray, target: np.ndarray, rate: float, space: np.ndarray) -> None:
     """One Adagrad step on a batch of windows, in place."""
     hidden = _hidden(rows, context)
-    error = _logits(rows, hidden)
+    error = _logits(rows, hidden, space)
     np.exp(error, out=error)
-    error *= 1 / (len(target) * error.sum(axis=1, keepdims=True))
-    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
+    total = error @ np.ones((CLASSES, 1), np.float32)
+    error[np.arange(len(target)), target] -= total[:, 0]
+    scale = 1 / (len(target) * total)  # of each window's errors; applied to the smaller factors below
     top = len(AROUND) * CLASSES
     grad = np.empty_like(rows)
-    grad[top:, :HIDDEN], grad[top:, HIDDEN] = error.T @ hidden, error.sum(axis=0)
-    back = (error @ rows[top:, :HIDDEN]) * (1 - hidden**2)
-    cell = (context + np.arange(len(AROUND)) * CLASSES)[:, :, None] * HIDDEN + np.arange(HIDDEN)
-    each = np.broadcast_to(back[:, None], cell.shape)
-    grad[:top, :HIDDEN], grad[:top, HIDDEN] = np.bincount(cell.ravel(), each.ravel(), top * HIDDEN).reshape(top, HIDDEN), 0
+    np.matmul(error.T, hidden * scale, out=grad[top:])
+    back = ((error @ rows[top:]) * (scale * (1 - hidden**2))).ravel()  # 0 for the constant
+    width = np.arange(HIDDEN + 1)
+    for k in range(len(AROUND)):
+        cell = context[:, k, None] * (HIDDEN + 1) + width
+        grad[k * CLASSES : (k + 1) * CLASSES] = np.bincount(cell.ravel(), back, CLASSES * (HIDDEN + 1)).reshape(CLASSES, -1)
     memory += grad**2
-    rows -= rate * grad / np.sqrt(memory + np.float32(1e-8))
+    grad *= np.float32(rate)
+    grad /= np.sqrt(memory + np.float32(1e-8))
+    rows -= grad
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -161,15 +175,16 @@ def fit_masked(docs: DataFrame, text: str = "text", every: int = 2, batch: int =
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = MaskedModel(*shared.value)
-            rows, memory, trained = own.rows.copy(), np.full_like(own.rows, 1e-4), 0
+            rows, memory, space, trained = own.rows.copy(), np.full_like(own.rows, 1e-4), _space(batch), 0
             for data in batches:
                 for texts in tx.steps(data.column(0)):
                     w = tx.words(texts, lower=True)
                     classes, _, _ = _classes(own, w.key)
+                    around = _contexts(classes, w.row)
                     picked = np.random.default_rng(len(classes)).permutation(np.arange(turn % every, len(classes), every))
                     for k in range(0, len(picked), batch):
                         at = picked[k : k + batch]
-                        _train_step(rows, memory, _context(classes, w.row, at), classes[at], rate)
+                        _train_step(rows, memory, around[at], classes[at], rate, space)
                         trained += len(at)
             if trained:
                 yield pa.record_batch({"row": np.arange(len(rows)), "weight": np.full(len(rows), float(trained)), **{c: rows[:, k].astype(float) * trained for k, c in enumerate(names)}})
@@ -195,15 +210,15 @@ def score_masked(docs: DataFrame, model: MaskedModel, text: str = "text") -> Dat
 
     @F.arrow_udf("struct<total:double,words:bigint,rare:bigint>")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        m = MaskedModel(*shared.value)
+        m, space = MaskedModel(*shared.value), _space(512)
         for column in columns:
             total, words, rares = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for texts in tx.steps(column):
                 w = tx.words(texts, lower=True)
                 classes, log_p, rare = _classes(m, w.key)
+                around = _contexts(classes, w.row)
                 for k in range(0, len(classes), 512):
-                    at = np.arange(k, min(k + 512, len(classes)))
-                    log_p[at] += _log_p(m.rows, _context(classes, w.row, at), classes[at])
+                    log_p[k : k + 512] += _log_p(m.rows, around[k : k + 512], classes[k : k + 512], space)
                 total.append(np.bincount(w.row, log_p, len(texts)))
                 words.append(np.bincount(w.row, minlength=len(texts)))
                 rares.append(np.bincount(w.row[rare], minlength=len(texts)))

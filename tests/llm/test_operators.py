@@ -339,6 +339,26 @@ def test_masked_network_learns_every_position(spark):
     assert scored["log_likelihood"] / scored["n_words"] > -0.5
 
 
+def test_contexts_and_training_step_equal_plain_ones():
+    rng = np.random.default_rng(3)
+    row = np.repeat(np.arange(6), [1, 2, 3, 0, 40, 1])
+    classes = rng.integers(1, masked_lm.CLASSES, len(row))
+    around = masked_lm._contexts(classes, row)
+    assert around.tolist() == [[classes[i + d] if 0 <= i + d < len(row) and row[i + d] == row[i] else 0 for d in masked_lm.AROUND] for i in range(len(row))]
+    rows = rng.normal(0, 0.1, ((len(masked_lm.AROUND) + 1) * masked_lm.CLASSES, masked_lm.HIDDEN + 1)).astype(np.float32)
+    space = masked_lm._space(len(row))
+    loss = lambda r: -masked_lm._log_p(r, around, classes, space).astype(float).mean()
+    after, memory = rows.copy(), np.zeros_like(rows)
+    masked_lm._train_step(after, memory, around, classes, 0.0, space)
+    assert (after == rows).all()
+    for cell in [(classes[9], 3), (2 * masked_lm.CLASSES + classes[9], 5), (4 * masked_lm.CLASSES + classes[9], 7), (4 * masked_lm.CLASSES + classes[9], masked_lm.HIDDEN)]:
+        up, down = rows.copy(), rows.copy()
+        up[cell] += 0.01
+        down[cell] -= 0.01
+        assert abs(abs(loss(up) - loss(down)) / 0.02 - memory[cell] ** 0.5) < 2e-4
+    assert masked_lm._contexts(classes[:1], row[:1]).tolist() == [[0] * 4] and len(masked_lm._contexts(classes[:0], row[:0])) == 0
+
+
 def test_weak_labels(spark, docs):
     counts = np.array([900.0, 60.0, 40.0])
     good = weak_labels.estimate_quality(["+++.", "--+-", "+--."], counts)
